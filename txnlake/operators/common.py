@@ -39,18 +39,26 @@ def one_row(*parts: DataFrame) -> DataFrame:
     return unioned.agg(*[F.max(f.name).alias(f.name) for f in fields])
 
 
+# Number of shuffle buckets that rows with a NULL join key are spread over.
+NULL_KEY_SPREAD = 64
+
+
 def left_lookup(df: DataFrame, dim: DataFrame, key: str, attributes: list[str]) -> DataFrame:
-    """Left join ``dim``'s ``attributes`` onto ``df`` by ``key``.
+    """Left join ``dim``'s ``attributes`` onto ``df`` by ``key``, in one pass.
 
-    Rows with a NULL key can never match, so they bypass the join instead of
-    all hashing into one shuffle partition; the rest join normally, with
-    adaptive execution splitting any remaining hot key. ``dim`` is reduced to
-    one row per key first.
+    A NULL key never matches, but in a shuffled join all NULL-key rows would
+    hash to one partition. The join therefore also matches on a salt that is 0
+    on both sides for non-NULL keys and, for NULL keys, a deterministic hash of
+    the row spread over ``NULL_KEY_SPREAD`` values: those rows scatter across
+    partitions, still match nothing, and the dimension needs no copies. Hot
+    non-NULL keys are left to adaptive execution's skew-join splitting. ``dim``
+    is reduced to one row per key first.
     """
-    lookup = dim.where(F.col(key).isNotNull()).select(key, *attributes).dropDuplicates([key])
-    attr_types = {f.name: f.dataType for f in lookup.schema.fields}
-    matched = df.where(F.col(key).isNotNull()).join(lookup, on=key, how="left")
-    unmatched = df.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(attr_types[a]).alias(a) for a in attributes])
+    lookup = (dim.where(F.col(key).isNotNull()).select(key, *attributes)
+                 .dropDuplicates([key]).withColumn("_salt", F.lit(0)))
+    salt = F.when(F.col(key).isNull(),
+                  F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
+                                    F.lit(NULL_KEY_SPREAD)).cast("int")).otherwise(F.lit(0))
+    joined = df.withColumn("_salt", salt).join(lookup, on=[key, "_salt"], how="left")
     out_cols = df.columns + [a for a in attributes if a not in df.columns]
-    return matched.select(*out_cols).unionByName(unmatched.select(*out_cols))
+    return joined.select(*out_cols)

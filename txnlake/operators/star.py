@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions import calendar_parts, date_key, weekday_name
+from txnlake.operators.common import left_lookup
 from txnlake.schemas import CUSTOMER_ATTRIBUTES, FACT_COLUMNS
 
 
@@ -81,6 +82,8 @@ def key_lookup(dim: DataFrame, natural: str, surrogate: str) -> DataFrame:
 
 
 def _lookup(df: DataFrame, dim: DataFrame, natural: str, surrogate: str, how: str) -> DataFrame:
+    if how == "left":
+        return left_lookup(df, dim, natural, [surrogate])
     return df.join(key_lookup(dim, natural, surrogate), on=natural, how=how)
 
 
