@@ -6,26 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions import parse_utc_time
-from txnlake.operators.common import count_if, is_fraud, one_row
+from txnlake.operators.common import count_if, is_fraud
 from txnlake.operators.sketches import HLL_LG_K_FINE, approx_distinct
 from txnlake.sources.events import parsed_with_envelope
 
 
 def event_quality(envelopes: DataFrame) -> DataFrame:
     """One row: envelopes, distinct bodies, redeliveries, NULL-id rows,
-    distinct ids and ids carried by two or more envelopes."""
-    parsed = parsed_with_envelope(envelopes, keep=[])
-    per_id = (parsed.where(F.col("trans_num").isNotNull()).groupBy("trans_num")
-                    .agg(F.count(F.lit(1)).alias("n")))
-    ids = per_id.agg(F.count(F.lit(1)).alias("distinct_ids"),
-                     count_if(F.col("n") >= 2).alias("repeated_ids"))
-    totals = parsed.agg(F.count(F.lit(1)).alias("envelopes"),
-                        count_if(F.col("trans_num").isNull()).alias("null_id_rows"))
-    bodies = envelopes.agg(F.countDistinct("body").alias("distinct_bodies"))
-    m = one_row(totals, bodies, ids)
-    return m.select("envelopes", "distinct_bodies",
-                    (F.col("envelopes") - F.col("distinct_bodies")).alias("redelivered"),
-                    "null_id_rows", "distinct_ids", "repeated_ids")
+    distinct ids and ids carried by two or more envelopes.
+
+    One scan and one parse. A body determines its parsed id, so grouping by
+    (id, body digest) counts distinct bodies, and regrouping those by id
+    counts ids; both steps combine map-side. Bodies are compared by SHA-256
+    digest, which keeps the shuffle small.
+    """
+    parsed = parsed_with_envelope(envelopes, keep=["body"]).select(
+        "trans_num", F.sha2(F.col("body"), 256).alias("digest"))
+    per_body = parsed.groupBy("trans_num", "digest").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_body.groupBy("trans_num").agg(F.sum("n").alias("n"),
+                                               F.count(F.lit(1)).alias("bodies"))
+    has_id = F.col("trans_num").isNotNull()
+    out = per_id.agg(
+        F.sum("n").cast("bigint").alias("envelopes"),
+        F.sum("bodies").cast("bigint").alias("distinct_bodies"),
+        F.coalesce(F.sum(F.when(~has_id, F.col("n"))), F.lit(0)).cast("bigint")
+         .alias("null_id_rows"),
+        count_if(has_id).alias("distinct_ids"),
+        count_if(has_id & (F.col("n") >= 2)).alias("repeated_ids"))
+    return out.select("envelopes", "distinct_bodies",
+                      (F.col("envelopes") - F.col("distinct_bodies")).alias("redelivered"),
+                      "null_id_rows", "distinct_ids", "repeated_ids")
 
 
 def arrival_lag(envelopes: DataFrame, late_seconds: int = 3600) -> DataFrame:
@@ -68,12 +78,19 @@ def replayed_ids(envelopes: DataFrame, history: DataFrame, fact: DataFrame) -> D
 
 def new_cards(silver: DataFrame, customers: DataFrame) -> DataFrame:
     """Cards in streamed silver that the card dimension lacks, with first use,
-    rows, fraud rows and distinct merchants. Aggregates per card before the
-    anti-join, so the join sees one row per card."""
-    per = (silver.where(F.col("cc_num").isNotNull()).groupBy("cc_num")
-                 .agg(F.min("trans_ts").alias("first_seen"),
-                      F.count(F.lit(1)).alias("txn_count"),
-                      count_if(is_fraud()).alias("fraud_txns"),
-                      F.countDistinct("merchant").alias("merchants")))
+    rows, fraud rows and distinct merchants.
+
+    Two map-side-combined aggregations, (card, merchant) then card, so a hot
+    card is combined before any shuffle; the anti-join sees one row per card.
+    """
+    per_pair = (silver.where(F.col("cc_num").isNotNull()).groupBy("cc_num", "merchant")
+                      .agg(F.min("trans_ts").alias("first_seen"),
+                           F.count(F.lit(1)).alias("n"),
+                           count_if(is_fraud()).alias("f")))
+    per = per_pair.groupBy("cc_num").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.sum("n").cast("bigint").alias("txn_count"),
+        F.sum("f").cast("bigint").alias("fraud_txns"),
+        F.count("merchant").alias("merchants"))
     known = customers.where(F.col("cc_num").isNotNull()).select("cc_num").distinct()
     return per.join(known, "cc_num", "left_anti")
