@@ -43,7 +43,8 @@ def one_row(*parts: DataFrame) -> DataFrame:
 NULL_KEY_SPREAD = 64
 
 
-def left_lookup(df: DataFrame, dim: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+def left_lookup(df: DataFrame, dim: DataFrame, key: str, attributes: list[str],
+                unique: bool = False) -> DataFrame:
     """Left join ``dim``'s ``attributes`` onto ``df`` by ``key``, in one pass.
 
     A NULL key never matches, but in a shuffled join all NULL-key rows would
@@ -52,10 +53,13 @@ def left_lookup(df: DataFrame, dim: DataFrame, key: str, attributes: list[str])
     the row spread over ``NULL_KEY_SPREAD`` values: those rows scatter across
     partitions, still match nothing, and the dimension needs no copies. Hot
     non-NULL keys are left to adaptive execution's skew-join splitting. ``dim``
-    is reduced to one row per key first.
+    is reduced to one row per key first, unless ``unique`` says its keys
+    already are.
     """
-    lookup = (dim.where(F.col(key).isNotNull()).select(key, *attributes)
-                 .dropDuplicates([key]).withColumn("_salt", F.lit(0)))
+    lookup = dim.where(F.col(key).isNotNull()).select(key, *attributes)
+    if not unique:
+        lookup = lookup.dropDuplicates([key])
+    lookup = lookup.withColumn("_salt", F.lit(0))
     salt = F.when(F.col(key).isNull(),
                   F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
                                     F.lit(NULL_KEY_SPREAD)).cast("int")).otherwise(F.lit(0))

@@ -16,8 +16,12 @@ from txnlake.operators.common import count_if, is_fraud, left_lookup, valid_amou
 
 
 def _dim_attr(dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """One row per non-NULL key with ``attrs``."""
-    return dim.where(F.col(key).isNotNull()).select(key, *attrs).dropDuplicates([key])
+    """``attrs`` per non-NULL surrogate ``key``.
+
+    A gold dimension holds no repeated row and rows sharing a surrogate key
+    are copies, so the key is unique and needs no de-duplication (or shuffle).
+    """
+    return dim.where(F.col(key).isNotNull()).select(key, *attrs)
 
 
 def _rate(df: DataFrame) -> DataFrame:
@@ -189,10 +193,11 @@ def star_report(fact: DataFrame, dim_customer: DataFrame, dim_merchant: DataFram
 
     Unknown or NULL keys keep the row with NULL attributes.
     """
-    out = left_lookup(fact, dim_merchant, "merchant_key", ["merchant", "category"])
+    out = left_lookup(fact, dim_merchant, "merchant_key", ["merchant", "category"], unique=True)
     out = left_lookup(out, dim_customer, "customer_key",
-                      ["full_name", "gender", "city", "state", "customer_age"])
-    out = left_lookup(out, calendar, "date_key", ["year", "month", "day", "day_of_week"])
+                      ["full_name", "gender", "city", "state", "customer_age"], unique=True)
+    out = left_lookup(out, calendar, "date_key", ["year", "month", "day", "day_of_week"],
+                      unique=True)
     return out
 
 

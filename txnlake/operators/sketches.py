@@ -46,8 +46,7 @@ def approx_amount_quantiles(fact: DataFrame, dim_merchant: DataFrame,
     dimension is joined to the fact rows (a small, fixed-size table that the
     planner broadcasts) so no fact row is shuffled before its sketch.
     """
-    cats = (dim_merchant.where(F.col("merchant_key").isNotNull())
-                        .select("merchant_key", "category").dropDuplicates(["merchant_key"]))
+    cats = dim_merchant.where(F.col("merchant_key").isNotNull()).select("merchant_key", "category")
     rows = fact.where(F.col("merchant_key").isNotNull() & valid_amount()).join(cats, "merchant_key")
     q = F.percentile_approx("amt", list(quantiles), QUANTILE_ACCURACY)
     names = [f"p{int(round(x * 100))}" for x in quantiles]

@@ -21,6 +21,23 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_streaming(spark: SparkSession) -> SparkSession:
+    """UTC, and the RocksDB state store unless the session already chose one.
+
+    Streaming de-duplication keeps every id it has seen; RocksDB keeps that
+    state on local disk with incremental checkpoints instead of on the JVM
+    heap. A checkpoint records its provider, so restarts keep theirs.
+    """
+    prepare_session(spark)
+    if spark.conf.get(_STATE_STORE_CONF, None) is None:
+        spark.conf.set(_STATE_STORE_CONF, _ROCKSDB_PROVIDER)
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and models.
 
