@@ -33,8 +33,8 @@ def build_pipeline() -> Pipeline:
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["f_category_idx"],
                                 outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=200,
-                                    maxDepth=6, minInstancesPerNode=5, maxBins=64, seed=SEED)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=100,
+                                    maxDepth=5, minInstancesPerNode=5, maxBins=64, seed=SEED)
     return Pipeline(stages=[indexer, assembler, forest])
 
 
