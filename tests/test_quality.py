@@ -117,3 +117,17 @@ def test_fraud_audit_sample_keeps_fraud_and_is_reproducible(spark, sf001):
     assert a.where(F.col("is_fraud") == 1).count() == fraud
     sd = (others * 0.01 * 0.99) ** 0.5
     assert abs(drawn - others * 0.01) <= 4 * sd
+
+
+def test_audit_sample_ignores_split_size(spark, sf001):
+    from txnlake.plans.reports import fraud_audit_sample
+
+    a = sorted(map(str, fraud_audit_sample(spark, sf001, seed=11).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        b = sorted(map(str, fraud_audit_sample(spark, sf001, seed=11).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert a == b
+    c = sorted(map(str, fraud_audit_sample(spark, sf001, seed=12).collect()))
+    assert c != a
