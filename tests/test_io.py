@@ -54,3 +54,19 @@ def test_stream_to_gold_is_rerunnable(spark, sf0001, scratch_dir):
     second = {r.table_name: r.row_count for r in stream_to_gold(spark, lake, "run-2").collect()}
     assert second["fact_transaction"] == first["fact_transaction"] + null_ids
     assert first["silver_streaming"] == silver.count()
+
+
+def test_lake_layer_counts(spark, sf0001):
+    from txnlake.plans.streams import lake_layer_counts
+
+    counts = {r.table_name: r.row_count for r in lake_layer_counts(spark, sf0001).collect()}
+    hist = spark.read.parquet(f"{sf0001}/txn_history.parquet").count()
+    env = spark.read.parquet(f"{sf0001}/txn_events.parquet").count()
+    assert counts["bronze"] == hist and counts["bronze_streaming"] == env
+    assert counts["silver_streaming"] <= env
+    # The batch fact holds at most one row per silver id; the merge adds at most
+    # one row per streamed id.
+    assert counts["silver"] < counts["fact_transaction"] <= (counts["silver"]
+                                                             + counts["silver_streaming"])
+    assert set(counts) == {"bronze", "silver", "dim_customer", "dim_merchant", "dim_date",
+                           "bronze_streaming", "silver_streaming", "fact_transaction"}
