@@ -48,21 +48,25 @@ def left_lookup(df: DataFrame, dim: DataFrame, key: str, attributes: list[str],
     """Left join ``dim``'s ``attributes`` onto ``df`` by ``key``, in one pass.
 
     A NULL key never matches, but in a shuffled join all NULL-key rows would
-    hash to one partition. The join therefore also matches on a salt that is 0
-    on both sides for non-NULL keys and, for NULL keys, a deterministic hash of
-    the row spread over ``NULL_KEY_SPREAD`` values: those rows scatter across
-    partitions, still match nothing, and the dimension needs no copies. Hot
-    non-NULL keys are left to adaptive execution's skew-join splitting. ``dim``
-    is reduced to one row per key first, unless ``unique`` says its keys
-    already are.
+    hash to one partition. The join key is therefore the pair (key, salt): the
+    salt is 0 on both sides for non-NULL keys and, for NULL keys, a
+    deterministic hash of the row spread over ``NULL_KEY_SPREAD`` values, so
+    those rows scatter across partitions, still match nothing, and the
+    dimension needs no copies. The pair is one struct column, which keeps the
+    optimizer from folding the dimension's constant salt out of the shuffle
+    keys. Hot non-NULL keys are left to adaptive execution's skew-join
+    splitting. ``dim`` is reduced to one row per key first, unless ``unique``
+    says its keys already are.
     """
     lookup = dim.where(F.col(key).isNotNull()).select(key, *attributes)
     if not unique:
         lookup = lookup.dropDuplicates([key])
-    lookup = lookup.withColumn("_salt", F.lit(0))
+    lookup = lookup.select(F.struct(F.col(key).alias("k"), F.lit(0).alias("s")).alias("_jk"),
+                           *attributes)
     salt = F.when(F.col(key).isNull(),
                   F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
                                     F.lit(NULL_KEY_SPREAD)).cast("int")).otherwise(F.lit(0))
-    joined = df.withColumn("_salt", salt).join(lookup, on=[key, "_salt"], how="left")
+    keyed = df.withColumn("_jk", F.struct(F.col(key).alias("k"), salt.alias("s")))
+    joined = keyed.join(lookup, on="_jk", how="left")
     out_cols = df.columns + [a for a in attributes if a not in df.columns]
     return joined.select(*out_cols)
