@@ -9,7 +9,7 @@ from txnlake.operators import quality as Q
 from txnlake.operators import sketches as S
 from txnlake.operators.clean import silver_from_bronze, stream_silver_rows
 from txnlake.session import prepare_session
-from txnlake.sources.events import parse_envelopes
+from txnlake.sources.events import parse_envelopes, parsed_with_envelope
 from txnlake.sources.tables import read_source
 
 
@@ -191,8 +191,6 @@ def approx_event_distinct_ids(spark: SparkSession, source_dir: str) -> DataFrame
 def frequent_event_merchants(spark: SparkSession, source_dir: str,
                              share: float = 0.01) -> DataFrame:
     """Merchants taking at least ``share`` of all envelopes, with their counts."""
-    from txnlake.sources.events import parsed_with_envelope
-
     (env,) = _read(spark, source_dir, "txn_events")
     total = env.count()
     parsed = parsed_with_envelope(env, keep=[])

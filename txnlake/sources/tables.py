@@ -7,6 +7,8 @@ parameter so a deployment with a transactional format can pass its name.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,8 +78,6 @@ def stream_path(path: str) -> str:
     File streams read folders or globs. A single local file is turned into a
     glob that matches only itself.
     """
-    import os
-
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local) and not local.endswith("]"):
         return f"{path[:-1]}[{path[-1]}]"
