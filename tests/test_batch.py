@@ -156,3 +156,15 @@ def test_same_keys_regardless_of_partitioning_count(spark, sf0001):
     a = dim_merchant_rows(silver.coalesce(1)).select("merchant").collect()
     b = dim_merchant_rows(silver.repartition(7)).select("merchant").collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_rerun_into_the_same_lake_replaces_tables(spark, sf0001, scratch_dir):
+    from txnlake.plans.layout import LakePaths
+
+    lake = LakePaths(scratch_dir)
+    export = spark.read.parquet(f"{sf0001}/txn_history.parquet")
+    first = {r.table_name: r.row_count for r in batch.run_batch_star(spark, export, lake).collect()}
+    second = {r.table_name: r.row_count
+              for r in batch.run_batch_star(spark, export, lake).collect()}
+    assert first == second
+    assert first["bronze"] == export.count()
