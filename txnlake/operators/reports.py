@@ -85,23 +85,26 @@ def category_daily_fraud(fact: DataFrame, dim_merchant: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("txn_count"), F.sum("f").cast("bigint").alias("fraud_txns"))
 
 
-def _by_card_attribute(fact: DataFrame, dim_customer: DataFrame, attr, name: str) -> DataFrame:
+def _by_card_attribute(fact: DataFrame, dim_customer: DataFrame, column: str, group,
+                       name: str) -> DataFrame:
+    """Volume, fraud and fraud rate per ``group`` (an expression over the card
+    dimension's ``column``) of fact rows whose card is in the dimension."""
     per_key = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key")
                    .agg(F.count(F.lit(1)).alias("n"), count_if(is_fraud()).alias("f")))
-    cols = ["state"] if name == "state" else ["customer_age"]
-    joined = per_key.join(_dim_attr(dim_customer, "customer_key", cols), "customer_key")
-    return _rate(joined.groupBy(attr.alias(name))
+    joined = per_key.join(_dim_attr(dim_customer, "customer_key", [column]), "customer_key")
+    return _rate(joined.groupBy(group.alias(name))
                        .agg(F.sum("n").cast("bigint").alias("txn_count"),
                             F.sum("f").cast("bigint").alias("fraud_txns")))
 
 
 def fraud_by_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    return _by_card_attribute(fact, dim_customer, F.col("state"), "state")
+    return _by_card_attribute(fact, dim_customer, "state", F.col("state"), "state")
 
 
 def fraud_by_age_band(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Ten-year bands of the dimension's stored age: floor(age / 10) * 10."""
     band = (F.floor(F.col("customer_age") / F.lit(10)) * F.lit(10)).cast("bigint")
-    return _by_card_attribute(fact, dim_customer, band, "age_band")
+    return _by_card_attribute(fact, dim_customer, "customer_age", band, "age_band")
 
 
 def top_merchants_by_fraud(fact: DataFrame, dim_merchant: DataFrame, k: int = 10) -> DataFrame:
