@@ -121,7 +121,7 @@ def test_dimensions_and_fact_laws(spark, sf001):
     assert fact.count() == resolvable.count()
 
 
-def test_dim_date_matches_reference(spark, sf001):
+def test_dim_date_keys_and_names(spark, sf001):
     out = {r.trans_date: tuple(r) for r in batch.dim_date_build(spark, sf001).collect()}
     assert None in out and out[None][1:] == (None,) * 5
     d = dt.date(2023, 3, 6)
