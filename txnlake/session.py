@@ -23,18 +23,22 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 _STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def prepare_streaming(spark: SparkSession) -> SparkSession:
     """UTC, and the RocksDB state store unless the session already chose one.
 
     Streaming de-duplication keeps every id it has seen; RocksDB keeps that
-    state on local disk with incremental checkpoints instead of on the JVM
-    heap. A checkpoint records its provider, so restarts keep theirs.
+    state on local disk instead of on the JVM heap, and with changelog
+    checkpointing each micro-batch uploads only its changes. A checkpoint
+    records its provider, so restarts keep theirs.
     """
     prepare_session(spark)
     if spark.conf.get(_STATE_STORE_CONF, None) is None:
         spark.conf.set(_STATE_STORE_CONF, _ROCKSDB_PROVIDER)
+        if spark.conf.get(_CHANGELOG_CONF, None) is None:
+            spark.conf.set(_CHANGELOG_CONF, "true")
     return spark
 
 
