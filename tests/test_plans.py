@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import re
 import io
 
 import pytest
@@ -56,3 +57,26 @@ def test_reports_read_only_needed_columns(spark, sf0001):
 def test_star_report_scans_the_fact_once(spark, sf0001):
     plan = _plan(reports.star_report(spark, sf0001))
     assert plan.count("gold_fact.parquet]") == 1
+
+
+_WINDOW_SPEC = re.compile(r"windowspecdefinition\(([^,)]*)")
+
+
+def _global_windows(plan: str) -> int:
+    """Windows with no partition spec: their spec starts with a sort order or the frame."""
+    firsts = [m.group(1).strip() for m in _WINDOW_SPEC.finditer(plan)]
+    return sum(f.startswith("specifiedwindowframe") or " ASC" in f or " DESC" in f
+               for f in firsts)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_no_single_partition_window_over_a_table(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    if _global_windows(plan):
+        # Only a ranking over an already-taken top-k may number rows globally.
+        assert "TakeOrderedAndProject" in plan
+
+
+def test_global_window_detection(spark, sf0001):
+    assert _global_windows(_plan(reports.top_cards_by_spend(spark, sf0001))) == 1
+    assert _global_windows(_plan(reports.category_amount_percentiles(spark, sf0001))) == 0
