@@ -27,6 +27,9 @@ from txnlake.sources.tables import read_source, read_table, table_path
 from txnlake.streaming.consumer import Trigger, append_stream, consume_available, drain, table_stream
 
 SEED = 42
+# Part of the saved model's folder name; change it with the pipeline so scoring
+# jobs never load a model built by another design.
+MODEL_VERSION = "forest-100x5-v1"
 
 
 def build_pipeline() -> Pipeline:
@@ -59,7 +62,7 @@ def area_under_roc(scored: DataFrame) -> float:
 
 def model_path(spark: SparkSession, source_dir: str) -> str:
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return stable_dir(spark, "models", f"fraud-forest-{digest}")
+    return stable_dir(spark, "models", f"fraud-{MODEL_VERSION}-{digest}")
 
 
 def train_and_save(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, int, str]:
