@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute
 from txnlake.plans import events as EV
 from txnlake.plans import quality as Q
+from txnlake.plans import sketches as SK
 from txnlake.schemas import TRANSACTION_COLUMNS
 from txnlake.sources.events import parse_envelopes
 
@@ -137,7 +138,7 @@ def test_approx_event_distinct_ids(spark, data_root, folder):
         ids.setdefault(d, set())
         if tn is not None:
             ids[d].add(tn)
-    got = {r.arrival_date: r for r in Q.approx_event_distinct_ids(spark, path).collect()}
+    got = {r.arrival_date: r for r in SK.approx_event_distinct_ids(spark, path).collect()}
     assert set(got) == set(per_day)
     for d, r in got.items():
         exact = len(ids[d])
@@ -152,7 +153,7 @@ def test_frequent_event_merchants(spark, data_root, folder):
     counts = Counter(brute.parse_fields(e["body"])["merchant"] for e in env)
     counts.pop(None, None)
     n = len(env)
-    got = {r.merchant: r.envelopes for r in Q.frequent_event_merchants(spark, path).collect()}
+    got = {r.merchant: r.envelopes for r in SK.frequent_event_merchants(spark, path).collect()}
     for m, c in counts.items():
         if c >= 0.011 * n:
             assert m in got

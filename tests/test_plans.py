@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from txnlake.plans import merge, quality, reports
+from txnlake.plans import merge, quality, reports, sketches
 
 JOBS = [
     reports.fraud_summary, reports.fraud_by_category, reports.fraud_rate_by_category,
@@ -19,9 +19,9 @@ JOBS = [
     reports.star_report, reports.category_amount_percentiles, reports.fraud_audit_sample,
     quality.history_quality_report, quality.duplicate_id_report,
     quality.merchant_category_conflicts, quality.card_attribute_drift,
-    quality.fact_key_integrity, quality.approx_distinct_cards_per_merchant,
-    quality.approx_daily_active_cards, quality.approx_amount_quantiles,
-    quality.event_quality_report, quality.event_arrival_lag, quality.approx_event_distinct_ids,
+    quality.fact_key_integrity, sketches.approx_distinct_cards_per_merchant,
+    sketches.approx_daily_active_cards, sketches.approx_amount_quantiles,
+    quality.event_quality_report, quality.event_arrival_lag, sketches.approx_event_distinct_ids,
     quality.replayed_id_report, quality.new_cards_in_stream, quality.silver_drop_report,
     merge.streamed_fact_rows, merge.merge_preview, merge.merge_audit,
     merge.merged_fraud_summary, merge.merged_fraud_by_category,

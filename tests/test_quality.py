@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 from txnlake.plans import quality as P
+from txnlake.plans import sketches as SK
 
 SQL_CASES = [
     ("history_quality_report", P.history_quality_report, P.HISTORY_QUALITY_REPORT_SQL),
@@ -27,8 +28,8 @@ def test_quality_matches_reference_sql(spark, data_root, folder, name, job, sql)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,col", [
-    (P.approx_distinct_cards_per_merchant, P.APPROX_DISTINCT_CARDS_PER_MERCHANT_SQL, "cards"),
-    (P.approx_daily_active_cards, P.APPROX_DAILY_ACTIVE_CARDS_SQL, "active_cards"),
+    (SK.approx_distinct_cards_per_merchant, SK.APPROX_DISTINCT_CARDS_PER_MERCHANT_SQL, "cards"),
+    (SK.approx_daily_active_cards, SK.APPROX_DAILY_ACTIVE_CARDS_SQL, "active_cards"),
 ])
 def test_approx_distinct_within_ten_percent(spark, data_root, folder, job, sql, col):
     path = f"{data_root}/{folder}"
@@ -54,7 +55,7 @@ def test_approx_quantiles_rank_error(spark, data_root, folder):
             "ON f.merchant_key = m.merchant_key WHERE f.amt IS NOT NULL AND NOT isnan(f.amt)"
     ).fetchall():
         amounts.setdefault(cat, []).append(amt)
-    got = {r.category: r for r in P.approx_amount_quantiles(spark, path).collect()}
+    got = {r.category: r for r in SK.approx_amount_quantiles(spark, path).collect()}
     assert set(got) == set(amounts)
     for cat, vals in amounts.items():
         vals.sort()

@@ -13,9 +13,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from txnlake.plans import batch, events, merge, publish, quality, reports, scoring, streams
+from txnlake.plans import (batch, events, merge, publish, quality, reports, scoring, sketches,
+                           streams)
 
-_MODULES = [reports, quality, batch, events, merge, streams, publish, scoring]
+_MODULES = [reports, quality, sketches, batch, events, merge, streams, publish, scoring]
 
 
 def find_job(name: str):
