@@ -103,8 +103,9 @@ def test_silver_rows_are_enriched_copies(spark, sf001):
         assert want.get(r.trans_date_trans_time) == r.trans_hour
 
 
-def test_dimensions_and_fact_laws(spark, sf001):
-    silver = batch.history_silver_clean(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dimensions_and_fact_laws(spark, data_root, folder):
+    silver = batch.history_silver_clean(spark, f"{data_root}/{folder}")
     cust = dim_customer_rows(silver)
     merch = dim_merchant_rows(silver)
     assert cust.count() == silver.select("cc_num").distinct().count()
