@@ -115,8 +115,7 @@ def test_dimensions_and_fact_laws(spark, data_root, folder):
     # Attributes come together from one silver row of the card.
     attrs = ["cc_num", "full_name", "gender", "dob", "customer_age", "job", "street", "city",
              "state", "zip"]
-    assert cust.select(*attrs).join(silver.select(*attrs), attrs, "left_anti") \
-        .where(F.col("cc_num").isNotNull()).count() == 0
+    assert cust.select(*attrs).subtract(silver.select(*attrs)).count() == 0
     fact = fact_rows_resolved(silver, cust, merch)
     resolvable = silver.where(F.col("cc_num").isNotNull() & F.col("merchant").isNotNull())
     assert fact.count() == resolvable.count()
