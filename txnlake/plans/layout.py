@@ -71,6 +71,11 @@ class LakePaths:
     def fact(self) -> str:
         return self.gold("fact_transaction")
 
+    @property
+    def fact_increments(self) -> str:
+        """Rows merged into the fact after its batch load, one partition per merge run."""
+        return self.gold("fact_transaction_merged")
+
     def audit(self, name: str) -> str:
         return self._p("curated", "audit", name)
 
