@@ -1,4 +1,4 @@
-"""Mergeable sketches for distinct counts, quantiles and heavy hitters.
+"""Mergeable sketches for distinct counts and quantiles, and heavy hitters.
 
 Each sketch is built per map task and merged in the shuffle, so the data moved
 is one small sketch per group per task, not the rows or the distinct values.

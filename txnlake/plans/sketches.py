@@ -1,8 +1,10 @@
-"""Sketch-based reports: approximate distinct counts, quantiles and heavy hitters.
+"""Approximate reports: distinct counts, quantiles and heavy hitters.
 
-Exact answers to these questions need every distinct value (or every row) of a
-group in one place; the sketches are built per task and merged, so the shuffle
-carries small summaries and the error is bounded.
+Exact distinct counts and quantiles need every distinct value (or every row)
+of a group in one place; the HyperLogLog and quantile sketches used here are
+built per task and merged, so the shuffle carries small summaries and the error
+is bounded. Heavy hitters need no sketch: a map-side-combined count leaves one
+row per distinct merchant, and exact counts are within any error bound.
 """
 
 from __future__ import annotations
