@@ -80,3 +80,22 @@ def test_no_single_partition_window_over_a_table(spark, sf0001, job):
 def test_global_window_detection(spark, sf0001):
     assert _global_windows(_plan(reports.top_cards_by_spend(spark, sf0001))) == 1
     assert _global_windows(_plan(reports.category_amount_percentiles(spark, sf0001))) == 0
+
+
+def test_merge_broadcasts_only_a_counted_small_source(spark, sf0001):
+    from txnlake.operators.merge import BROADCAST_SOURCE_ROWS, unmatched_rows
+
+    source = merge.streamed_fact_rows(spark, sf0001)
+    target = spark.read.parquet(f"{sf0001}/gold_fact.parquet")
+    small = _plan(unmatched_rows(source, target, source_rows=10))
+    assert "BroadcastExchange" in small and "LeftSemi" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = _plan(unmatched_rows(source, target, source_rows=BROADCAST_SOURCE_ROWS + 1))
+        unknown = _plan(unmatched_rows(source, target))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for plan in (big, unknown):
+        assert "BroadcastExchange" not in plan and "LeftAnti" in plan
+        # Only the target's id column is read for the anti-join.
+        assert "ReadSchema: struct<trans_num:string>" in plan
