@@ -132,3 +132,15 @@ def test_audit_sample_ignores_split_size(spark, sf001):
     assert a == b
     c = sorted(map(str, fraud_audit_sample(spark, sf001, seed=12).collect()))
     assert c != a
+
+
+def test_schema_report_names_either_index_column(spark):
+    from txnlake.operators.quality import schema_report
+    from txnlake.schemas import TRANSACTION_SCHEMA
+
+    fields = [f.simpleString() for f in TRANSACTION_SCHEMA.fields]
+    df = spark.createDataFrame([], "`Unnamed: 0` bigint, " + ", ".join(
+        f"`{f.split(':')[0]}` {f.split(':', 1)[1]}" for f in fields))
+    report = {r[0]: r[3] for r in schema_report(df.schema)}
+    assert report["Unnamed: 0"] == "index"
+    assert sum(s == "ok" for s in report.values()) == 22
