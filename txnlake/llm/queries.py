@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import packing, secrets, token_archive, warc
+from txnlake.llm import (packing, repeated_passages, secrets, signature_trees, token_archive,
+                         warc)
 from txnlake.session import new_run_dir
 
 
@@ -62,3 +63,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
         count("hex").alias("n_hex"), F.sha2(secrets.listed(base), 256).alias("base_sha256"),
         secrets.listed(F.col("found")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return signature_trees.similar_documents(_table(spark, folder, "documents"), percent=85, shingle_words=4)
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing all repeated passages of 35 words leaves of every document."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), length=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
