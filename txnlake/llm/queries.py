@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm import (packing, repeated_passages, secrets, signature_trees, token_archive,
-                         warc)
+from txnlake.llm import (decontamination, masked_lm, packing, quality, repeated_passages, search, secrets, signature_trees,
+                         token_archive, warc)
 from txnlake.session import new_run_dir
 
 
@@ -16,7 +16,7 @@ from txnlake.session import new_run_dir
 _CODE = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # Python workers import this package too; unless told otherwise, from where the driver found it.
     spark.sparkContext.environment.setdefault("PYTHONPATH", _CODE)
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -29,13 +29,13 @@ def word_vocabulary() -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents' tokens in training sequences of 2048."""
-    return packing.pack_documents(_table(spark, folder, "documents"), word_vocabulary())
+    return packing.pack_documents(corpus_table(spark, folder, "documents"), word_vocabulary())
 
 
 def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Position, length and checksum of every document's ids, read back from a written archive."""
     path = new_run_dir(spark, "token-archive")
-    token_archive.write_archive(_table(spark, folder, "documents"), path, word_vocabulary())
+    token_archive.write_archive(corpus_table(spark, folder, "documents"), path, word_vocabulary())
     return (token_archive.read_archive(spark, path)
             .select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")))
 
@@ -48,14 +48,14 @@ def rank_vocabulary() -> str:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record, read back from a written content-addressed web archive."""
     path = new_run_dir(spark, "web-archive")
-    warc.write_archive(_table(spark, folder, "pages"), path, date="2024-01-01T00:00:00Z")
+    warc.write_archive(corpus_table(spark, folder, "pages"), path, date="2024-01-01T00:00:00Z")
     return warc.read_archive(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, digest and places of the secrets in every document."""
-    found = _table(spark, folder, "documents").select(
+    found = corpus_table(spark, folder, "documents").select(
         "doc_id", secrets.secret_spans(F.col("text"), rank_vocabulary()).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
     base = F.filter("found", lambda s: s.kind != "random")
@@ -67,10 +67,34 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return signature_trees.similar_documents(_table(spark, folder, "documents"), percent=85, shingle_words=4)
+    return signature_trees.similar_documents(corpus_table(spark, folder, "documents"), percent=85, shingle_words=4)
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What removing all repeated passages of 35 words leaves of every document."""
-    kept = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), length=35)
+    kept = repeated_passages.remove_repeated_passages(corpus_table(spark, folder, "documents"), length=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
+    return decontamination.find_benchmark_items(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents from classifiers of their content and their layout."""
+    documents = corpus_table(spark, folder, "documents")
+    model = quality.train_quality_model(documents, corpus_table(spark, folder, "labels"))
+    return quality.score_quality(documents, model).select("doc_id", "content_score", "layout_score", "quality", "keep")
+
+
+def similar_by_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for every hundredth document's text."""
+    documents = corpus_table(spark, folder, "documents")
+    return search.search(documents, documents.where("doc_id % 100 = 0"), k=10)
+
+
+def likely_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a masked language model of the whole corpus finds every document."""
+    documents = corpus_table(spark, folder, "documents")
+    return masked_lm.score_likelihood(documents, masked_lm.train_masked_model(documents))

@@ -141,10 +141,10 @@ def _words(row: int, data: np.ndarray, bounds: np.ndarray, inside: np.ndarray,
     runs = inside[at[:-1]] if len(data) else np.zeros(0, bool)
     starts, ends = at[:-1][runs], at[1:][runs]
     return Words(row, data, bounds, starts, ends, np.searchsorted(starts, bounds),
-                 _word_hashes(_FOLD[data] if fold_case else data, starts, ends))
+                 hash_words(_FOLD[data] if fold_case else data, starts, ends))
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     padded = np.zeros(len(data) // 8 * 8 + 24, np.uint8)
     padded[:len(data)] = data
     eights = padded.view("<u8")
