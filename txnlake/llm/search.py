@@ -16,7 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,14 +126,21 @@ def _frequencies(shared):
     return frequencies
 
 
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores in steps of 1/1024, so that equal documents tie in whatever order their sums were formed."""
+    return (np.rint(scores * 1024) / 1024).astype(np.float32)
+
+
 class _Shard:
     """A shard's postings of the queries' words, with their BM25 scores."""
 
-    def __init__(self, columns: list, vocabulary: np.ndarray, idf: np.ndarray, frequent: np.ndarray, mean: float):
+    def __init__(self, ids: pa.Array, columns: list, vocabulary: np.ndarray, idf: np.ndarray, frequent: np.ndarray, mean: float):
         lengths, terms, starts = _numbers(columns[0], "<u4"), _numbers(columns[1], "<u8"), _numbers(columns[2], "<u4")
         documents, counts = _numbers(columns[3], "<u4").astype(np.int64), _numbers(columns[4], "<u4")
         self.size = -(-len(lengths) // _BLOCK) * _BLOCK
         self.real = len(lengths)
+        self.ranks = np.full(self.size, self.size)
+        self.ranks[pc.sort_indices(ids).to_numpy()] = np.arange(self.real)
         at = np.searchsorted(vocabulary, terms)
         at = np.where(vocabulary[np.minimum(at, len(vocabulary) - 1)] == terms, at, -1)
         term = np.repeat(at, np.diff(starts.astype(np.int64)))
@@ -159,9 +167,16 @@ class _Shard:
             total += np.bincount(self.documents[chosen], self.scores[chosen], self.size)
         totals[:, self.real:] = -np.inf
         k = min(k, self.real)
+
+        def top(names: np.ndarray, scores: np.ndarray) -> np.ndarray:
+            """Columns of each row's k best; of equal scores the smaller id's."""
+            key = (scores.view(np.int32).astype(np.int64) << 32) - self.ranks[names]
+            return np.argpartition(-key, k - 1, axis=1)[:, :k]
+
         # The full scores of the documents with the best rare words give a first k-th best.
         best = np.argpartition(-totals, k - 1, axis=1)[:, :k]
         scores = np.take_along_axis(totals, best, 1) + np.einsum("qt,tqk->qk", weights, self.dense[:, best])
+        scores = _rounded(scores)
         bounds = totals.reshape(len(queries), -1, _BLOCK).max(axis=2) + weights @ self.most
         needed = bounds * np.float32(1.0001) >= scores.min(axis=1)[:, None]
         for block in np.argsort(-needed.sum(axis=0)).tolist():
@@ -169,15 +184,15 @@ class _Shard:
             if not len(asked):
                 continue
             own = slice(block * _BLOCK, (block + 1) * _BLOCK)
-            full = totals[asked, own] + weights[asked] @ self.dense[:, own]
+            full = _rounded(totals[asked, own] + weights[asked] @ self.dense[:, own])
             names = np.broadcast_to(np.arange(own.start, own.stop), full.shape)
             full = np.where((names[:, :, None] == best[asked][:, None, :]).any(axis=2), -np.inf, full)
-            better = np.flatnonzero(full.max(axis=1) > scores[asked].min(axis=1))
+            better = np.flatnonzero(full.max(axis=1) >= scores[asked].min(axis=1))
             rows = asked[better]
             names = np.concatenate([best[rows], names[better]], axis=1)
             full = np.concatenate([scores[rows], full[better]], axis=1)
-            top = np.argpartition(-full, k - 1, axis=1)[:, :k]
-            best[rows], scores[rows] = np.take_along_axis(names, top, 1), np.take_along_axis(full, top, 1)
+            chosen = top(names, full)
+            best[rows], scores[rows] = np.take_along_axis(names, chosen, 1), np.take_along_axis(full, chosen, 1)
         return best, scores
 
 
@@ -188,18 +203,39 @@ def _searched(shared, k: int):
         frequent = np.where(common, np.cumsum(common) - 1, -1)
         for batch in batches:
             for i in range(len(batch)):
-                shard = _Shard([batch.column(c)[i] for c in range(1, 6)], vocabulary, idf, frequent, mean)
                 ids = batch.column(0)[i].values
+                shard = _Shard(ids, [batch.column(c)[i] for c in range(1, 6)], vocabulary, idf, frequent, mean)
                 for at in range(0, len(queries), _BATCH):
                     best, scores = shard.search(queries[at:at + _BATCH], frequent, k)
-                    query = np.repeat(np.arange(at, at + len(best)), best.shape[1])
                     found = np.flatnonzero(scores.reshape(-1) > 0)
+                    query = (np.repeat(np.arange(len(best)), best.shape[1]) + at)[found]
+                    own = ids.take(pa.array(best.reshape(-1)[found]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(query[found], pa.int32()), ids.take(pa.array(best.reshape(-1)[found])),
-                         pa.array(scores.reshape(-1)[found].astype(float))], names=["query", "id", "score"])
+                        [pa.array([at], pa.int32()), pa.array([query.astype("<i4").tobytes()]),
+                         pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
+                         pa.array([scores.reshape(-1)[found].astype("<f4").tobytes()])],
+                        names=["batch", "queries", "ids", "scores"])
     return searched
 
 
+def _merged(k: int):
+    """The k best of each query over the shards' results, which arrive batch by batch of queries."""
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, pa.Table] = {}
+        for batch in batches:
+            for at, queries, ids, scores in zip(*(batch.column(i) for i in range(4))):
+                more = pa.table({"query": _numbers(queries, "<i4"), "id": ids.values, "score": _numbers(scores, "<f4")})
+                table = pa.concat_tables([best[at.as_py()].drop_columns("rank"), more]) if at.as_py() in best else more
+                table = table.sort_by([("query", "ascending"), ("score", "descending"), ("id", "ascending")])
+                query = table["query"].to_numpy()
+                rank = np.arange(len(query)) - np.searchsorted(query, query) + 1
+                table = table.append_column("rank", pa.array(rank, pa.int32()))
+                best[at.as_py()] = table.filter(pa.array(rank <= k))
+        for table in best.values():
+            yield from table.set_column(2, "score", table["score"].cast(pa.float64())).combine_chunks().to_batches()
+    return merged
+
+
 def search(documents: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "doc_id",
            text_column: str = "text") -> DataFrame:
     """The ``k`` documents with the highest BM25 score for each query's whole text.
@@ -246,11 +282,14 @@ def _block(index: DataFrame, rows: list, size: tuple, k: int, id_column: str, ea
     numbered = [np.searchsorted(vocabulary, q) for q in queries]
     shared = spark.sparkContext.broadcast((numbered, vocabulary, idf, (size[1] or 0) / max(documents, 1), documents))
     id_type = index.schema["ids"].dataType.elementType
-    found = index.mapInArrow(_searched(shared, k), T.StructType([
-        T.StructField("query", T.IntegerType()), T.StructField("id", id_type), T.StructField("score", T.DoubleType())]))
+    packed = T.StructType([T.StructField("batch", T.IntegerType()), T.StructField("queries", T.BinaryType()),
+                           T.StructField("ids", T.ArrayType(id_type)), T.StructField("scores", T.BinaryType())])
+    found = (index.mapInArrow(_searched(shared, k), packed).repartition("batch")
+             .mapInArrow(_merged(k), T.StructType([
+                 T.StructField("query", T.IntegerType()), T.StructField("id", id_type),
+                 T.StructField("score", T.DoubleType()), T.StructField("rank", T.IntegerType())])))
     names = spark.createDataFrame([(i, row["id"]) for i, row in enumerate(rows)], T.StructType([
         T.StructField("query", T.IntegerType()), T.StructField("query_id", id_type)]))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-    result = (found.withColumn("rank", rank).where(F.col("rank") <= k).join(F.broadcast(names), "query")
+    result = (found.join(F.broadcast(names), "query")  # as many as QUERY_BLOCK
               .select("query_id", F.col("id").alias(id_column), "score", "rank"))
     return result if earlier is None else earlier.union(result)
