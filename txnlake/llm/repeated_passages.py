@@ -28,7 +28,8 @@ _SEGMENT = 1 << 20
 #: The sketch has 16 cells for each anchor, as long as its one bit a cell fits in 64 MB. In larger
 #: corpora it takes more windows for repeated, which costs time in the second step and loses none.
 _MOST_CELLS = 1 << 29
-_FLUSH = 1 << 22
+#: Cells that a task gathers before it passes them on.
+_FLUSH = 1 << 20
 
 
 def _extreme(values: np.ndarray, span: int, of) -> np.ndarray:

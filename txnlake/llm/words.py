@@ -15,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; the arrays of one slice then stay near the CPU caches.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Documents handled at once, so that a document number fits in ten bits.
 SLICE_ROWS = 1 << 10
 
 _WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
-_WINDOW_BASES = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_powers: list[tuple[np.ndarray, np.ndarray]] = []
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -47,25 +46,23 @@ SPACED = np.ones(256, bool)
 SPACED[[0x20, *range(0x09, 0x0E)]] = False
 
 
-def _power(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """``base**i`` and ``base**-i`` modulo 2**64 for i up to n."""
-    known = _powers.get(int(base))
-    if known is None or len(known[0]) <= n:
-        size = max(n + 1, SLICE_BYTES + 1)
-        pair = []
-        for step in (int(base), pow(int(base), -1, 1 << 64)):
-            steps = np.full(size, step, np.uint64)
-            steps[0] = 1
-            pair.append(np.cumprod(steps, dtype=np.uint64))
-        known = tuple(pair)
-        if size <= 4 * SLICE_BYTES:  # the arrays of one giant document are not worth keeping
-            _powers[int(base)] = known
-    return known
+def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_WORD_BASE**i`` and ``_WORD_BASE**-i`` modulo 2**64 for i up to n."""
+    if _powers and len(_powers[0][0]) > n:
+        return _powers[0]
+    size, pair = max(n, SLICE_BYTES) + 1, []
+    for step in (int(_WORD_BASE), pow(int(_WORD_BASE), -1, 1 << 64)):
+        steps = np.full(size, step, np.uint64)
+        steps[0] = 1
+        pair.append(np.cumprod(steps, dtype=np.uint64))
+    if n <= SLICE_BYTES:  # the arrays of one giant document are not worth keeping
+        _powers.append(tuple(pair))
+    return tuple(pair)
 
 
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
+def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The polynomial hash of ``values[start:end]`` for each pair of bounds."""
-    up, down = _power(base, len(values))
+    up, down = _power(len(values))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
@@ -102,7 +99,7 @@ class Words:
         room = np.repeat(self.first[1:], self.counts) - np.arange(len(values))
         at = np.flatnonzero(room >= length)
         values = mix(values + np.uint64(lane + 1))
-        return at, _spans(values, at, at + length, _WINDOW_BASES[lane])
+        return at, _spans(values, at, at + length)
 
 
 def text_bounds(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +161,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         done += 8
         more = more[lengths[more] > done]
     if len(long := np.flatnonzero(lengths > _LONG)):
-        hashes[long] = _spans(_CODES[data], starts[long], ends[long], _WORD_BASE)
+        hashes[long] = _spans(_CODES[data], starts[long], ends[long])
     return hashes
 
 
