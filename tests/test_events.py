@@ -182,3 +182,24 @@ def test_new_cards_in_stream(spark, sf001):
     got = {r.cc_num: (r.first_seen, r.txn_count, r.fraud_txns, r.merchants)
            for r in Q.new_cards_in_stream(spark, sf001).collect()}
     assert got == {k: (a, b, c, len(d)) for k, (a, b, c, d) in want.items()}
+
+
+def test_only_one_object_is_a_body(spark):
+    """Bodies made up for the test: text or objects after the first make a body unusable."""
+    from txnlake.sources.events import parse_event_json, quarantine_reason
+
+    bodies = {'{"trans_num":"a","amt":NaN,"zip":true}': ("a", None),
+              '{"trans_num":"a","unix_time":123456789012345678901234}': ("a", None),
+              '{"trans_num":"a","zip":1.5}': ("a", "bad_type"), '{"trans_num":"a","amt":"x"}': ("a", "bad_type"),
+              '{"trans_num":"a"} trailing': (None, "not_json"), '{"trans_num":"a"}{"trans_num":"b"}': (None, "not_json"),
+              '{"trans_num":"a"},{"trans_num":"b"}': (None, "not_json"), "": (None, "not_json"), "{}": (None, "no_id")}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = rows.select("body", parse_event_json("body").trans_num, quarantine_reason("body")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == bodies
+
+
+def test_published_body_holds_every_field(spark):
+    from txnlake.sources.events import encode_event_json
+
+    rows = spark.createDataFrame([("a", float("nan"), None)], "trans_num string, amt double, zip int")
+    assert rows.select(encode_event_json()).first()[0] == '{"trans_num":"a","amt":NaN,"zip":null}'

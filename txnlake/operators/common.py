@@ -43,6 +43,11 @@ def one_row(*parts: DataFrame) -> DataFrame:
 NULL_KEY_SPREAD = 64
 
 
+def _varying(df: DataFrame) -> list[str]:
+    """Narrow columns that differ between rows; hashing all columns would keep each of them alive."""
+    return [c for c in ("trans_num", "trans_ts") if c in df.columns] or df.columns
+
+
 def left_lookup(df: DataFrame, dim: DataFrame, key: str, attributes: list[str],
                 unique: bool = False) -> DataFrame:
     """Left join ``dim``'s ``attributes`` onto ``df`` by ``key``, in one pass.
@@ -64,7 +69,7 @@ def left_lookup(df: DataFrame, dim: DataFrame, key: str, attributes: list[str],
     lookup = lookup.select(F.struct(F.col(key).alias("k"), F.lit(0).alias("s")).alias("_jk"),
                            *attributes)
     salt = F.when(F.col(key).isNull(),
-                  F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
+                  F.lit(1) + F.pmod(F.xxhash64(*_varying(df)),
                                     F.lit(NULL_KEY_SPREAD)).cast("int")).otherwise(F.lit(0))
     keyed = df.withColumn("_jk", F.struct(F.col(key).alias("k"), salt.alias("s")))
     joined = keyed.join(lookup, on="_jk", how="left")

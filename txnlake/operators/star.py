@@ -70,31 +70,33 @@ def project_fact(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS)
 
 
-def key_lookup(dim: DataFrame, natural: str, surrogate: str) -> DataFrame:
+def key_lookup(dim: DataFrame, natural: str, surrogate: str, unique: bool = False) -> DataFrame:
     """(natural, surrogate) pairs with at most one row per non-NULL natural key.
 
-    NULL natural keys never match, so they are dropped before the join. The
-    de-duplication hash-partitions on the natural key, which is the partitioning
-    the join needs anyway, so it adds no exchange of its own.
+    NULL natural keys never match, so they are dropped before the join. Dimensions that
+    the lake wrote are ``unique`` already; leaving out the de-duplication between shuffle
+    and join lets adaptive execution split a hot key.
     """
-    return (dim.where(F.col(natural).isNotNull()).select(natural, surrogate)
-               .dropDuplicates([natural]))
+    pairs = dim.where(F.col(natural).isNotNull()).select(natural, surrogate)
+    return pairs if unique else pairs.dropDuplicates([natural])
 
 
-def _lookup(df: DataFrame, dim: DataFrame, natural: str, surrogate: str, how: str) -> DataFrame:
+def _lookup(df: DataFrame, dim: DataFrame, natural: str, surrogate: str, how: str,
+            unique: bool = False) -> DataFrame:
     if how == "left":
         return left_lookup(df, dim, natural, [surrogate])
-    return df.join(key_lookup(dim, natural, surrogate), on=natural, how=how)
+    return df.join(key_lookup(dim, natural, surrogate, unique), on=natural, how=how)
 
 
 def fact_rows_resolved(silver: DataFrame, dim_customer: DataFrame,
-                       dim_merchant: DataFrame) -> DataFrame:
+                       dim_merchant: DataFrame, unique: bool = False) -> DataFrame:
     """Batch fact: rows whose card and merchant both resolve (inner lookups).
 
-    NULL natural keys equal nothing, so those rows drop out.
+    NULL natural keys equal nothing, so those rows drop out. ``unique`` says that each
+    dimension holds a natural key once.
     """
-    keyed = _lookup(_lookup(silver, dim_customer, "cc_num", "customer_key", "inner"),
-                    dim_merchant, "merchant", "merchant_key", "inner")
+    keyed = _lookup(_lookup(silver, dim_customer, "cc_num", "customer_key", "inner", unique),
+                    dim_merchant, "merchant", "merchant_key", "inner", unique)
     return project_fact(keyed.withColumn("date_key", date_key("trans_date")))
 
 

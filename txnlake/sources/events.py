@@ -45,9 +45,24 @@ def decode_envelope(envelopes: DataFrame) -> DataFrame:
 
 
 def parse_event_json(text, schema: T.StructType = TRANSACTION_SCHEMA) -> Column:
-    """Permissive parse of a JSON body into a struct of ``schema``."""
-    return F.from_json(F.col(text) if isinstance(text, str) else text, schema,
-                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    """Permissive parse of a JSON body into a struct of ``schema``.
+
+    A body that is not exactly one JSON object gives a struct of NULLs.
+    """
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return F.coalesce(_only_object(F.col(text) if isinstance(text, str) else text,
+                                   T.ArrayType(schema)), nothing)
+
+
+def _only_object(text: Column, objects) -> Column:
+    """The single object that ``text`` holds, or NULL.
+
+    The parser stops at the end of the first object. Inside an array it reads on, so text or
+    further objects after the first show.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), objects,
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def _field(struct: str, name: str, dtype: T.DataType) -> Column:
@@ -87,14 +102,14 @@ def quarantine_reason(body="body") -> Column:
     ``bad_type``: an integer field holds a non-integer number or text, or a
     double field holds text.
     """
-    m = F.from_json(body_text(body), "map<string,variant>",
-                    {"allowNonNumericNumbers": "true"})
+    m = _only_object(body_text(body), "array<map<string,variant>>")
 
     def kind(name: str) -> Column:
         return F.schema_of_variant(m[name])
 
-    integer_kinds = ["TINYINT", "SMALLINT", "INT", "BIGINT", "VOID"]
-    bad_integer = [~F.coalesce(kind(n).isin(integer_kinds), F.lit(True)) for n in INTEGER_FIELDS]
+    # 12345.0 is a short decimal without a scale; whole numbers beyond 64 bits are longer ones.
+    not_integer = r"^(STRING|FLOAT|DOUBLE|DECIMAL\((\d+,[1-9]\d*|(\d|1[0-8]),0)\))$"
+    bad_integer = [F.coalesce(kind(n).rlike(not_integer), F.lit(False)) for n in INTEGER_FIELDS]
     bad_double = [F.coalesce(kind(n) == F.lit("STRING"), F.lit(False)) for n in DOUBLE_FIELDS]
     bad = bad_integer[0]
     for c in bad_integer[1:] + bad_double:
@@ -107,11 +122,14 @@ def quarantine_reason(body="body") -> Column:
 def encode_event_json(columns: list[str] | None = None) -> Column:
     """One JSON object per row holding ``columns`` (all by default).
 
-    NULL fields are left out, so they parse back as NULL; NaN doubles are
-    written as bare ``NaN`` and parse back as NaN.
+    NULL fields are written as ``null``; NaN doubles are written as bare ``NaN``
+    and parse back as NaN.
     """
     cols = columns if columns is not None else ["*"]
-    return F.to_json(F.struct(*cols))
+    body = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    for name in DOUBLE_FIELDS:  # quotes inside text values are escaped, so only the field itself matches
+        body = F.replace(body, F.lit(f'"{name}":"NaN"'), F.lit(f'"{name}":NaN'))
+    return body
 
 
 __all__ = [
