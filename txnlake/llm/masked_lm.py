@@ -163,7 +163,7 @@ def score_likelihood(documents: DataFrame, model: MaskedModel, id_column: str =
                     logs[at:at + _BATCH] += _predict(layers, around[:, at:at + _BATCH])[1][np.arange(len(part)), part]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(words.row, len(words.counts)), pa.array(words.counts),
-                     pa.array(np.bincount(words.documents, logs, len(words.counts)))], names=schema.names)
+                     pa.array(np.bincount(words.documents, logs, len(words.counts)).astype(float))], names=schema.names)
 
     return (documents.select(id_column, text_column).mapInArrow(scored, schema)
             .withColumn("per_word", F.try_divide("log_likelihood", "n_words")))
