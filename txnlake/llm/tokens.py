@@ -20,8 +20,10 @@ from txnlake.llm.words import Words, ragged, split
 #: Distinct words a worker remembers before it starts anew; bounds its memory.
 KNOWN_WORDS = 1_000_000
 
-#: Slots of the table that finds the usual words without a call per word; a power of two.
-_RECENT = 1 << 21
+#: Runs of letters remembered apart from the marks that follow them.
+_KNOWN_PARTS = 100_000
+#: Slots in either of the two tables that find known words; a power of two.
+_SLOTS = 1 << 20
 
 #: A run of letters, whose ids do not depend on what follows, and closing marks.
 _PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
@@ -48,13 +50,12 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
         self._parts: dict[str, list[int]] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
         self._starts = np.zeros(1 << 14, np.int64)
         self._words = 0
-        self._recent = np.zeros(_RECENT, np.uint64)
-        self._recent_places = np.zeros(_RECENT, np.int32)
+        self._keys = np.zeros((2, _SLOTS), np.uint64)
+        self._places = np.zeros((2, _SLOTS), np.int32)
 
     def encode(self, word: str) -> list[int]:
         """Ids of one word, as the tokenizer gives them."""
@@ -65,20 +66,25 @@ class WordTokenizer:
     def _part(self, part: str) -> list[int]:
         ids = self._parts.get(part)
         if ids is None:
+            if len(self._parts) >= _KNOWN_PARTS:
+                self._parts.clear()
             spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
             ids = self._parts[part] = [t.id for t in self._spell(spelled)]
         return ids
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice's documents, and where each document's ids begin and end."""
-        if len(self._known) > KNOWN_WORDS:
+        if self._words > KNOWN_WORDS:
             self._forget()
-        slots = (words.hashes & np.uint64(_RECENT - 1)).astype(np.int64)
-        places = self._recent_places[slots].astype(np.int64)
-        missed = np.flatnonzero(self._recent[slots] != words.hashes)
+        slots = [(words.hashes >> np.uint64(shift) & np.uint64(_SLOTS - 1)).astype(np.int64) for shift in (0, 32)]
+        places = self._places[0][slots[0]].astype(np.int64)
+        other = np.flatnonzero(self._keys[0][slots[0]] != words.hashes)
+        places[other] = self._places[1][slots[1][other]]
+        missed = other[self._keys[1][slots[1][other]] != words.hashes[other]]
         places[missed] = self._look_up(words, missed)
-        self._recent[slots[missed]] = words.hashes[missed]
-        self._recent_places[slots[missed]] = places[missed]
+        taken = (self._keys[0][slots[0][missed]] != 0).astype(np.int64)  # then the word goes to the second table
+        at = np.where(taken, slots[1][missed], slots[0][missed])
+        self._keys[taken, at], self._places[taken, at] = words.hashes[missed], places[missed]
         starts = self._starts[places]
         lengths = self._starts[places + 1] - starts
         bounds = np.zeros(len(places) + 1, np.int64)
@@ -86,12 +92,13 @@ class WordTokenizer:
         return self._ids[ragged(starts, lengths)], bounds[words.first]
 
     def _look_up(self, words: Words, missed: np.ndarray) -> np.ndarray:
-        """Where the ids of the given words are kept; encodes those not seen before."""
-        known, hashes = self._known, words.hashes[missed].tolist()
+        """Encodes words that neither table has; returns where their ids are kept."""
+        known: dict[int, int] = {}
+        hashes, first = words.hashes[missed].tolist(), self._words
         text, ids, lengths = words.data.tobytes(), [], []
         for word, start, end in zip(hashes, words.starts[missed].tolist(), words.ends[missed].tolist()):
             if word not in known:
-                known[word] = len(known)
+                known[word] = first + len(known)
                 own = self.encode(text[start:end].decode("utf-8", "replace"))
                 ids += own
                 lengths.append(len(own))
