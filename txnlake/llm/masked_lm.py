@@ -1,8 +1,12 @@
 """Scores documents by masked pseudo-likelihood: how well each word follows from both its sides.
 
 A small network sees the two words before and the two after a masked word and predicts the
-word's class; the class's own word frequencies give the rest. Words are hashed to a fixed
-number of buckets, and buckets of similar frequency form a class of equal total weight.
+word's class; the word's frequency within its class gives the rest. Words of similar frequency
+form a class of equal total weight.
+
+The frequencies are exact counts of every word of the corpus, a table that grows with it. Tasks
+hold the most frequent words; the table adds the counts of rare ones in a join, which no rare
+word can skew.
 
 All documents take part in training. In each pass every task trains a copy of the network on
 its own documents; the mean of the copies, weighted by words, starts the next pass.
@@ -15,13 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnlake.llm.staging import staged
 from txnlake.llm.words import Words, split
 
-BUCKETS, CLASSES, HIDDEN = 1 << 16, 64, 32
+#: ``FREQUENT`` words are held by every task: 1.5 MB.
+FREQUENT, CLASSES, HIDDEN = 1 << 16, 64, 32
 _SIDES = (-2, -1, 1, 2)
 _BATCH = 1 << 12
 _EDGE = CLASSES  # stands for the words before a document's first and after its last
@@ -29,13 +36,32 @@ _SHAPES = ((len(_SIDES), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CL
 
 
 @dataclass
-class MaskedModel:
-    """Class and log frequency within it of each bucket, and the network's weights in one array."""
+class Network:
+    """What tasks hold: the frequent words' hashes in order, with one more place for all rare words.
+
+    Each place has a class and ``within``, the log frequency in that class; for rare words it
+    lacks the word's own log count. ``weights`` are the network's, in one array.
+    """
 
+    frequent: np.ndarray
     classes: np.ndarray
     within: np.ndarray
     weights: np.ndarray
 
+    def places(self, words: Words) -> np.ndarray:
+        if not len(self.frequent):
+            return np.zeros(len(words.hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.frequent, words.hashes), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == words.hashes, at, len(self.frequent))
+
+
+@dataclass
+class MaskedModel:
+    """The network, and the counts of all words of the corpus (word, n)."""
+
+    network: Network
+    counts: DataFrame
+
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the flat weights: embeddings of each side's class, their bias, output, its bias."""
@@ -43,29 +69,22 @@ def _layers(weights: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), _SHAPES)]
 
 
-def _buckets(words: Words) -> np.ndarray:
-    return (words.hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
-
-
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(BUCKETS, np.int64)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in split(batch.column(0), fold_case=True):
-            total += np.bincount(_buckets(words), minlength=BUCKETS)
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["bucket", "n"])
+            found, n = np.unique(words.hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
-def _contexts(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class, and the classes around it by side."""
-    own = classes[_buckets(words)]
+def _contexts(words: Words, own: np.ndarray) -> np.ndarray:
+    """The classes around each word by side, from each word's ``own``."""
     around = np.full((len(_SIDES), len(own)), _EDGE, np.int64)
     first, end = np.repeat(words.first[:-1], words.counts), np.repeat(words.first[1:], words.counts)
     at = np.arange(len(own))
     for row, side in zip(around, _SIDES):
         inside = (at + side >= first) & (at + side < end)
         row[inside] = own[at[inside] + side]
-    return own, around
+    return around
 
 
 def _predict(layers: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,11 +117,12 @@ def _learn(weights: np.ndarray, squares: np.ndarray, own: np.ndarray, around: np
 
 def _trained(shared, rate: float):
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        weights, squares, seen = model.weights.copy(), np.full(len(model.weights), 1e-8, np.float32), 0
+        network = shared.value
+        weights, squares, seen = network.weights.copy(), np.full(len(network.weights), 1e-8, np.float32), 0
         for batch in batches:
             for words in split(batch.column(0), fold_case=True):
-                own, around = _contexts(words, model.classes)
+                own = network.classes[network.places(words)]
+                around = _contexts(words, own)
                 for at in range(0, len(own), _BATCH):
                     _learn(weights, squares, own[at:at + _BATCH], around[:, at:at + _BATCH], rate)
                 seen += len(own)
@@ -117,28 +137,30 @@ def train_masked_model(documents: DataFrame, passes: int = 2, rate: float = 0.05
     """Word statistics and network of all documents; each pass trains on its own share of them."""
     spark = documents.sparkSession
     texts = documents.select(F.col(text_column).alias("text"))
-    counted = (texts.mapInArrow(_count_buckets, "bucket long, n long")
-               .groupBy("bucket").agg(F.sum("n").alias("n")).collect())  # at most BUCKETS rows
-    counts = np.zeros(BUCKETS)
-    for bucket, n in counted:
-        counts[bucket] = n
-    order = np.argsort(-counts, kind="stable")
-    before = np.cumsum(counts[order]) - counts[order]
-    classes = np.empty(BUCKETS, np.int64)
-    classes[order] = np.minimum(before * CLASSES / max(counts.sum(), 1), CLASSES - 1).astype(np.int64)
-    totals = np.bincount(classes, counts, CLASSES)
-    within = np.log(np.maximum(counts, 1) / np.maximum(totals[classes], 1))
+    counts = staged(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                    "word-counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    n = np.array([row["n"] for row in top], np.int64)
+    share = (np.cumsum(n) - n) / max(total, 1)
+    # Rare words follow the frequent ones in order, so they belong to the last class.
+    classes = np.append(np.minimum(share * CLASSES, CLASSES - 1).astype(np.int64), CLASSES - 1)
+    totals = np.bincount(classes, np.append(n, total - n.sum()), CLASSES)
+    within = np.log(np.append(n, 1) / np.maximum(totals[classes], 1))
+    frequent = np.array([row["word"] for row in top], np.int64).view(np.uint64)
+    order = np.argsort(frequent)
+    places = np.append(order, len(order))
     size = sum(int(np.prod(s)) for s in _SHAPES)
     weights = np.random.default_rng(7).normal(0, 0.1, size).astype(np.float32)
     for turn in range(passes):
-        model = MaskedModel(classes, within, weights)
+        network = Network(frequent[order], classes[places], within[places], weights)
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == turn)
-        means = (share.mapInArrow(_trained(spark.sparkContext.broadcast(model), rate), "at int, weight double, seen long")
+        means = (share.mapInArrow(_trained(spark.sparkContext.broadcast(network), rate), "at int, weight double, seen long")
                  .groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect())  # one row for each weight
         weights = weights.copy()
         for at, weight in means:
             weights[at] = weight
-    return MaskedModel(classes, within, weights)
+    return MaskedModel(Network(frequent[order], classes[places], within[places], weights), counts)
 
 
 def score_likelihood(documents: DataFrame, model: MaskedModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -147,23 +169,36 @@ def score_likelihood(documents: DataFrame, model: MaskedModel, id_column: str =
     Ordinary text is likelier per word than random words. A null or empty text has no words, the sum
     0 and a null mean; other columns are ignored.
     """
-    schema = T.StructType([T.StructField(id_column, documents.schema[id_column].dataType), T.StructField("n_words", T.LongType()),
-                           T.StructField("log_likelihood", T.DoubleType())])
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    schema = T.StructType([
+        T.StructField("row", T.LongType()), T.StructField("id", documents.schema[id_column].dataType),
+        T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
+        T.StructField("rare", T.ArrayType(T.LongType()))])
+    shared = documents.sparkSession.sparkContext.broadcast(model.network)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        layers = _layers(model.weights)
+        network, row = shared.value, TaskContext.get().partitionId() << 40
+        layers = _layers(network.weights)
         for batch in batches:
             for words in split(batch.column(1), fold_case=True):
-                own, around = _contexts(words, model.classes)
-                logs = model.within[_buckets(words)]
+                places, size = network.places(words), len(words.counts)
+                own = network.classes[places]
+                around, logs = _contexts(words, own), network.within[places]
                 for at in range(0, len(own), _BATCH):
                     part = own[at:at + _BATCH]
                     logs[at:at + _BATCH] += _predict(layers, around[:, at:at + _BATCH])[1][np.arange(len(part)), part]
+                rare = places == len(network.frequent)
+                bounds = np.append(0, np.cumsum(rare))[words.first]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(words.row, len(words.counts)), pa.array(words.counts),
-                     pa.array(np.bincount(words.documents, logs, len(words.counts)).astype(float))], names=schema.names)
-
-    return (documents.select(id_column, text_column).mapInArrow(scored, schema)
+                    [pa.array(row + np.arange(size)), batch.column(0).slice(words.row, size), pa.array(words.counts),
+                     pa.array(np.bincount(words.documents, logs, size).astype(float)),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words.hashes[rare].view(np.int64)))],
+                    names=schema.names)
+                row += size
+
+    known = staged(documents.select(id_column, text_column).mapInArrow(scored, schema), "network-scores")
+    rare = (known.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
+            .groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(1)))).alias("rare")))
+    total = F.col("log_likelihood") + F.coalesce("rare", F.lit(0.0))
+    return (known.drop("rare").join(rare, "row", "left")
+            .select(F.col("id").alias(id_column), "n_words", total.alias("log_likelihood"))
             .withColumn("per_word", F.try_divide("log_likelihood", "n_words")))
