@@ -48,14 +48,16 @@ def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     df.write.format(fmt).mode("append").save(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read a header CSV export.
 
     Without a schema the types are inferred, which costs an extra pass over the
-    files; pass the schema for large exports. Quoted fields may hold commas and
-    line breaks.
+    files; pass the schema for large exports. Quoted fields may hold commas; if
+    they may also hold line breaks, set ``multi_line``: one task then reads each
+    file whole, while otherwise many tasks share a large file.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True)
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
               .option("escape", '"'))
     if schema is None:
         reader = reader.option("inferSchema", True)
