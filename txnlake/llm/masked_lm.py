@@ -1,21 +1,24 @@
 """Scores documents by masked pseudo-likelihood: how well each word follows from both its sides.
 
-A small network sees the two words before and the two after a masked word and predicts the
-word's class; the word's frequency within its class gives the rest. Words of similar frequency
-form a class of equal total weight.
+A small network sees the two words before and the two after a masked word, each by its own
+embedding. It predicts the word's class, and then the word by binary choices within the class
+(hierarchical softmax). Words of similar frequency form a class of equal total weight.
 
 The frequencies are exact counts of every word of the corpus, a table that grows with it. Tasks
 hold the most frequent words; the table adds the counts of rare ones in a join, which no rare
-word can skew.
+word can skew. Rare words are told apart by four bytes of their hash: each byte has an embedding,
+and is predicted from the context. How much likelier than usual the context makes a word's bytes
+is how much likelier it makes the word.
 
 All documents take part in training. In each pass every task trains a copy of the network on
-its own documents; the mean of the copies, weighted by words, starts the next pass.
+its own documents; the mean of the copies, weighted by how often each part was trained, starts
+the next pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.llm.staging import staged
-from txnlake.llm.words import Words, split
+from txnlake.llm.words import Words, ragged, split
 
-#: ``FREQUENT`` words are held by every task: 1.5 MB.
+#: ``FREQUENT`` words are held by every task, with their weights: 20 MB.
 FREQUENT, CLASSES, HIDDEN = 1 << 16, 64, 32
+#: A copy of the network learns from about so many words, if there are as many.
+COPY_WORDS = 1 << 20
 _SIDES = (-2, -1, 1, 2)
 _BATCH = 1 << 12
-_EDGE = CLASSES  # stands for the words before a document's first and after its last
-_SHAPES = ((len(_SIDES), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+_DIGITS = 4  # bytes of a rare word's hash
+_CODES = _DIGITS << 8
+_SMALL = len(_SIDES) * HIDDEN + 1 + CLASSES + CLASSES // HIDDEN  # rows of the layers that all words share
+_COLUMNS = [f"w{i}" for i in range(HIDDEN)]
 
 
 @dataclass
@@ -40,12 +47,18 @@ class Network:
     """What tasks hold: the frequent words' hashes in order, with one more place for all rare words.
 
     Each place has a class and ``within``, the log frequency in that class; for rare words it
-    lacks the word's own log count. ``weights`` are the network's, in one array.
+    lacks the word's own log count. ``path[start:start + steps]`` are a place's choices within its class,
+    each a node times two plus the side taken; ``odds`` are the nodes' log odds without a context.
+    ``weights`` are all of the network's, in rows of ``HIDDEN``.
     """
 
     frequent: np.ndarray
     classes: np.ndarray
     within: np.ndarray
+    start: np.ndarray
+    steps: np.ndarray
+    path: np.ndarray
+    odds: np.ndarray
     weights: np.ndarray
 
     def places(self, words: Words) -> np.ndarray:
@@ -54,6 +67,11 @@ class Network:
         at = np.minimum(np.searchsorted(self.frequent, words.hashes), len(self.frequent) - 1)
         return np.where(self.frequent[at] == words.hashes, at, len(self.frequent))
 
+    @property
+    def nodes(self) -> int:
+        """The first node's row; before it are the embeddings of places, of documents' edges and of codes."""
+        return _SMALL + len(self.frequent) + 2 + _CODES
+
 
 @dataclass
 class MaskedModel:
@@ -64,9 +82,46 @@ class MaskedModel:
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    """Views of the flat weights: embeddings of each side's class, their bias, output, its bias."""
-    ends = np.cumsum([int(np.prod(s)) for s in _SHAPES])
-    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), _SHAPES)]
+    """Views of the shared layers: each side's matrix, hidden bias, class vectors, class bias."""
+    sides, bias, classes, class_bias = np.split(
+        weights[:_SMALL], np.cumsum([len(_SIDES) * HIDDEN, 1, CLASSES]))
+    return [sides, bias[0], classes, class_bias.reshape(-1)]
+
+
+def _digits(hashes: np.ndarray) -> np.ndarray:
+    """The codes of each hash: one for each of its first bytes."""
+    shifts = np.arange(0, 8 * _DIGITS, 8, dtype=np.uint64)
+    return ((hashes[:, None] >> shifts) & np.uint64(255)).astype(np.int64) + np.arange(0, _CODES, 256)
+
+
+def _code_path(codes: np.ndarray) -> np.ndarray:
+    """The eight choices that lead to each code, as nodes times two plus the side taken."""
+    leaf, levels = (codes & 255 | 256)[..., None], np.arange(8)
+    return ((codes & ~255)[..., None] + (leaf >> levels + 1)) * 2 + (leaf >> levels & 1)
+
+
+def _odds(path: np.ndarray, n: np.ndarray, nodes: int, least: float) -> np.ndarray:
+    """Log odds of each node's second side, from how often each choice was taken."""
+    taken = np.bincount(path, n, 2 * nodes).reshape(-1, 2) + least
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.log(taken[:, 1] / taken[:, 0])
+
+
+def _paths(classes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``start``, ``steps``, ``path`` and ``odds`` of places in order of their class, which occur ``n`` times."""
+    sizes = np.bincount(classes, minlength=CLASSES)
+    depth = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
+    own = depth[classes]
+    leaf = (1 << own) + np.arange(len(classes)) - (np.cumsum(sizes) - sizes)[classes]
+    place = np.repeat(np.arange(len(classes)), own)
+    level = ragged(np.zeros(len(own), np.int64), own)
+    path = ((np.cumsum(1 << depth) - (1 << depth))[classes][place] + (leaf[place] >> level + 1)) * 2 + (leaf[place] >> level & 1)
+    odds = _odds(path, n[place], int((1 << depth).sum()), 0)
+    real = np.isfinite(odds)  # the others have a side without words: no choice
+    chosen = real[path >> 1]
+    path = (np.cumsum(real) - 1)[path[chosen] >> 1] * 2 + (path[chosen] & 1)
+    steps = np.bincount(place[chosen], minlength=len(classes))
+    return np.cumsum(steps) - steps, steps, path, odds[real]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,60 +131,110 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
-def _contexts(words: Words, own: np.ndarray) -> np.ndarray:
-    """The classes around each word by side, from each word's ``own``."""
-    around = np.full((len(_SIDES), len(own)), _EDGE, np.int64)
+def _contexts(words: Words) -> np.ndarray:
+    """The words around each word by side; beyond a document's edges, the number of words."""
+    at = np.arange(len(words.hashes))
+    around = np.full((len(at), len(_SIDES)), len(at))
     first, end = np.repeat(words.first[:-1], words.counts), np.repeat(words.first[1:], words.counts)
-    at = np.arange(len(own))
-    for row, side in zip(around, _SIDES):
+    for column, side in zip(around.T, _SIDES):
         inside = (at + side >= first) & (at + side < end)
-        row[inside] = own[at[inside] + side]
+        column[inside] = at[inside] + side
     return around
 
 
-def _predict(layers: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of all classes, for each word."""
-    embeddings, bias, output, output_bias = layers
-    hidden = bias + sum(side[row] for side, row in zip(embeddings, around))
-    np.maximum(hidden, 0, out=hidden)
-    scores = hidden @ output + output_bias
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return hidden, scores
-
-
-def _learn(weights: np.ndarray, squares: np.ndarray, own: np.ndarray, around: np.ndarray, rate: float) -> None:
-    """One AdaGrad step on a batch; changes ``weights`` and ``squares``."""
-    layers = _layers(weights)
-    hidden, scores = _predict(layers, around)
-    error = np.exp(scores)
-    error[np.arange(len(own)), own] -= 1
-    error /= len(own)
-    back = (error @ layers[2].T) * (hidden > 0)
-    slope = np.empty_like(weights)
-    parts, one_hot = _layers(slope), np.eye(CLASSES + 1, dtype=np.float32)
-    for part, row in zip(parts[0], around):
-        part[:] = one_hot[row].T @ back
-    parts[1][:], parts[2][:], parts[3][:] = back.sum(axis=0), hidden.T @ error, error.sum(axis=0)
-    squares += slope * slope
-    weights -= rate * slope / np.sqrt(squares)
+class _Batch:
+    """What the network predicts for some words of a slice."""
+
+    def __init__(self, network: Network, weights: np.ndarray, hashes: np.ndarray, places: np.ndarray, around: np.ndarray, own: slice):
+        rare, edge = len(network.frequent), len(network.frequent) + 1
+        # The words that these see, and last the edge. A rare word's codes add to its embedding.
+        near = slice(max(own.start + _SIDES[0], 0), min(own.stop + _SIDES[-1], len(places)))
+        inputs = np.append(places[near], edge)
+        self.around = np.where(around[own] == len(places), len(inputs) - 1, around[own] - near.start)
+        self.unknown = np.flatnonzero(inputs == rare)
+        codes = _digits(hashes[near][self.unknown]) + _SMALL + edge + 1
+        self.rows = np.concatenate([inputs + _SMALL, codes.reshape(-1)])
+        values = weights[inputs + _SMALL]
+        values[self.unknown] += weights[codes].sum(axis=1)
+        self.values = values[self.around].reshape(-1, len(_SIDES) * HIDDEN)
+        sides, bias, classes, class_bias = _layers(weights)
+        self.hidden = np.maximum(self.values @ sides + bias, 0)
+        scores = self.hidden @ classes.T + class_bias
+        scores -= scores.max(axis=1, keepdims=True)
+        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        self.scores, self.classes = scores, network.classes[places[own]]
+        # The choices within the class, and those of rare words' codes.
+        places = places[own]
+        steps, unknown = network.steps[places], np.flatnonzero(places == rare)
+        codes = _code_path(_digits(hashes[own][unknown])).reshape(-1)
+        path = np.concatenate([codes, network.path[ragged(network.start[places], steps)]])
+        self.word = np.concatenate([np.repeat(unknown, 8 * _DIGITS), np.repeat(np.arange(len(places)), steps)])
+        self.side, self.node = path & 1, (path >> 1) + network.nodes
+        self.vectors, self.seen = weights[self.node], self.hidden[self.word]
+        self.odds = network.odds[path >> 1]
+        self.margin = np.clip(self.odds + np.einsum("ij,ij->i", self.vectors, self.seen), -30, 30)
+
+    def logs(self) -> np.ndarray:
+        """Log-probability of each word's class, and how much the context changes that of the word in it."""
+        sign = 1 - 2 * self.side
+        gain = np.log1p(np.exp(sign * self.odds)) - np.log1p(np.exp(sign * self.margin))
+        return self.scores[np.arange(len(self.classes)), self.classes] + np.bincount(self.word, gain, len(self.classes))
+
+    def slopes(self, weights: np.ndarray) -> list[tuple]:
+        """Rows of ``weights`` and the slopes of the negative log-likelihood by them."""
+        sides, _, classes, _ = _layers(weights)
+        error = np.exp(self.scores)
+        error[np.arange(len(error)), self.classes] -= 1
+        wrong = (1 / (1 + np.exp(-self.margin)) - self.side).astype(np.float32)[:, None]
+        back = error @ classes
+        back += _summed(self.word, wrong * self.vectors, len(back))
+        back *= self.hidden > 0
+        small = np.concatenate([self.values.T @ back, back.sum(axis=0)[None], error.T @ self.hidden,
+                                error.sum(axis=0).reshape(-1, HIDDEN)])
+        seen = (back @ sides.T).reshape(-1, len(_SIDES), HIDDEN)
+        inputs = np.zeros((len(self.rows) - _DIGITS * len(self.unknown), HIDDEN), np.float32)
+        for side in range(len(_SIDES)):  # each word is at a side of one other at most, only the edge of more
+            inputs[self.around[:, side]] += seen[:, side]
+        inputs[-1] = seen[self.around == len(inputs) - 1].sum(axis=0)
+        inputs = np.concatenate([inputs, np.repeat(inputs[self.unknown], _DIGITS, axis=0)])
+        result = [(slice(_SMALL), small)]
+        for rows, values in ((self.rows, inputs), (self.node, wrong * self.seen)):
+            number = np.zeros(len(weights), np.int32)
+            number[rows] = 1
+            found = np.flatnonzero(number)
+            number[found] = np.arange(len(found))
+            result.append((found, _summed(number[rows], values, len(found))))
+        return result
+
+
+def _summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the values of each row up to ``size``."""
+    rows, sums = rows.astype(np.int64), np.empty((size, HIDDEN), np.float32)
+    for to, column in zip(sums.T, values.T.astype(float, order="C")):
+        to[:] = np.bincount(rows, column, size)
+    return sums
 
 
 def _trained(shared, rate: float):
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
-        weights, squares, seen = network.weights.copy(), np.full(len(network.weights), 1e-8, np.float32), 0
+        weights, squares = network.weights.copy(), np.full(network.weights.shape, 0.01, np.float32)
+        seen = np.zeros(len(weights), np.int64)
         for batch in batches:
             for words in split(batch.column(0), fold_case=True):
-                own = network.classes[network.places(words)]
-                around = _contexts(words, own)
-                for at in range(0, len(own), _BATCH):
-                    _learn(weights, squares, own[at:at + _BATCH], around[:, at:at + _BATCH], rate)
-                seen += len(own)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights)), pa.int32()),
-                                              pa.array(weights.astype(float) * seen), pa.array(np.full(len(weights), seen))],
-                                             names=["at", "weight", "seen"])
+                places, around = network.places(words), _contexts(words)
+                for at in range(0, len(places), _BATCH):
+                    part = _Batch(network, weights, words.hashes, places, around, slice(at, at + _BATCH))
+                    for rows, slope in part.slopes(weights):  # AdaGrad
+                        total = squares[rows] + slope * slope
+                        squares[rows] = total
+                        weights[rows] -= rate * slope / np.sqrt(total)
+                        seen[rows] += 1
+        rows = np.flatnonzero(seen)
+        for at in range(0, len(rows), _BATCH):
+            own = rows[at:at + _BATCH]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(seen[own]), *map(pa.array, weights[own].T.copy())],
+                                             names=["at", "seen", *_COLUMNS])
     return trained
 
 
@@ -148,19 +253,32 @@ def train_masked_model(documents: DataFrame, passes: int = 2, rate: float = 0.05
     totals = np.bincount(classes, np.append(n, total - n.sum()), CLASSES)
     within = np.log(np.append(n, 1) / np.maximum(totals[classes], 1))
     frequent = np.array([row["word"] for row in top], np.int64).view(np.uint64)
+    start, steps, path, odds = _paths(classes, np.append(n, total - n.sum()))
     order = np.argsort(frequent)
     places = np.append(order, len(order))
-    size = sum(int(np.prod(s)) for s in _SHAPES)
-    weights = np.random.default_rng(7).normal(0, 0.1, size).astype(np.float32)
+    # How often each code occurs in rare words: in all words, less the frequent ones.
+    byte = lambda i: F.shiftrightunsigned("word", 8 * i).bitwiseAND(F.lit(255)) + 256 * i
+    codes = np.zeros(_CODES)
+    for code, often in (counts.select("n", F.explode(F.array(*map(byte, range(_DIGITS)))).alias("code"))
+                        .groupBy("code").agg(F.sum("n")).collect()):
+        codes[code] = often
+    codes -= np.bincount(_digits(frequent).reshape(-1), np.repeat(n, _DIGITS), _CODES)
+    odds = np.append(_odds(_code_path(np.arange(_CODES)).reshape(-1), np.repeat(codes, 8), _CODES, 1), odds).astype(np.float32)
+    network = Network(frequent[order], classes[places], within[places], start[places], steps[places], path + 2 * _CODES, odds,
+                      np.zeros((0, HIDDEN), np.float32))
+    # Nodes start at zero: without training, words have their frequency.
+    weights = np.zeros((network.nodes + len(odds), HIDDEN), np.float32)
+    weights[:network.nodes] = np.random.default_rng(7).normal(0, 0.1, (network.nodes, HIDDEN))
+    network = replace(network, weights=weights)
+    kinds = ", ".join(["at int, seen long", *(f"{c} float" for c in _COLUMNS)])
     for turn in range(passes):
-        network = Network(frequent[order], classes[places], within[places], weights)
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == turn)
-        means = (share.mapInArrow(_trained(spark.sparkContext.broadcast(network), rate), "at int, weight double, seen long")
-                 .groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect())  # one row for each weight
-        weights = weights.copy()
-        for at, weight in means:
-            weights[at] = weight
-    return MaskedModel(Network(frequent[order], classes[places], within[places], weights), counts)
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == turn).coalesce(max(1, total // (passes * COPY_WORDS)))
+        means = (share.mapInArrow(_trained(spark.sparkContext.broadcast(network), rate), kinds).groupBy("at")
+                 .agg(*((F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c) for c in _COLUMNS)).toArrow())
+        weights = network.weights.copy()
+        weights[means["at"].to_numpy()] = np.stack([means[c].to_numpy() for c in _COLUMNS], axis=1)
+        network = replace(network, weights=weights)
+    return MaskedModel(network, counts)
 
 
 def score_likelihood(documents: DataFrame, model: MaskedModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -177,15 +295,13 @@ def score_likelihood(documents: DataFrame, model: MaskedModel, id_column: str =
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, row = shared.value, TaskContext.get().partitionId() << 40
-        layers = _layers(network.weights)
         for batch in batches:
             for words in split(batch.column(1), fold_case=True):
                 places, size = network.places(words), len(words.counts)
-                own = network.classes[places]
-                around, logs = _contexts(words, own), network.within[places]
-                for at in range(0, len(own), _BATCH):
-                    part = own[at:at + _BATCH]
-                    logs[at:at + _BATCH] += _predict(layers, around[:, at:at + _BATCH])[1][np.arange(len(part)), part]
+                around, logs = _contexts(words), network.within[places]
+                for at in range(0, len(places), _BATCH):
+                    own = slice(at, at + _BATCH)
+                    logs[own] += _Batch(network, network.weights, words.hashes, places, around, own).logs()
                 rare = places == len(network.frequent)
                 bounds = np.append(0, np.cumsum(rare))[words.first]
                 yield pa.RecordBatch.from_arrays(
