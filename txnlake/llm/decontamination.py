@@ -1,12 +1,14 @@
 """Finds benchmark questions in documents, also when their numbers, names or units were changed.
 
 Text becomes a template: numbers, names and units turn into typed slots, other words stay.
-Windows of template words are joined on their hashes. A match counts only if its slots were
-filled consistently: whatever stood for one value of the question stands for it everywhere.
+Windows of template words are joined on their hashes. A window counts only if its slots were
+filled consistently: what mostly stands for a value of the question stands for it here too. Two
+values of the question may have become one.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -100,12 +102,41 @@ def _matches(lengths: list[int], literals: float, shared=None):
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(rows), batch.column(1).take(rows),
                         pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), length), pa.int32()),
-                        pa.array(at - words.first[own]),
+                        pa.array(at - words.first[own]), pa.array(slots[at] - slots[words.first[own]]),
                         pa.array([filled[slots[a]:slots[a + length]] for a in at.tolist()], pa.list_(pa.int64()))],
-                        names=["id", "key", "window", "length", "at", "slots"])
+                        names=["id", "key", "window", "length", "at", "slot", "slots"])
     return matches
 
 
+def _stretch(windows: list[dict]) -> tuple[int, int, int]:
+    """Words, first word and changed values of the longest stretch of consistent windows; no words if there is none."""
+    slots = {(w["slot"] + i, pair) for w in windows for i, pair in enumerate(zip(w["item_slots"], w["slots"]))}
+    fillings = defaultdict(Counter)
+    for _, (item, document) in slots:
+        fillings[item][document] += 1
+    usual = {}
+    for item, filling in fillings.items():
+        (document, n), *others = filling.most_common(2)
+        usual[item] = None if others and others[0][1] == n else document
+    stretches = []
+    for w in sorted(windows, key=lambda w: w["at"]):
+        pairs = set(zip(w["item_slots"], w["slots"]))
+        if all(usual[item] == document for item, document in pairs):
+            if not stretches or w["at"] > stretches[-1][1]:
+                stretches.append([w["at"], 0, set()])
+            stretches[-1][1] = w["at"] + w["length"]
+            stretches[-1][2] |= {item for item, document in pairs if item != document}
+    return max(((end - first, first, len(changed)) for first, end, changed in stretches),
+               key=lambda s: (s[0], -s[1]), default=(0, 0, 0))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = np.array([_stretch(windows) for windows in batch.column(2).to_pylist()], np.int64).reshape(-1, 3)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, found.T.copy())],
+                                         names=["id", "item", "n_words", "first_word", "n_changed"])
+
+
 def _keyed(table: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return table.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("key"),
                         F.col(text_column).alias("text"))
@@ -123,7 +154,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, length: int
     once; other columns are ignored.
     """
     spark = documents.sparkSession
-    slots = "id {}, key long, window long, length int, at long, slots array<long>"
+    slots = "id {}, key long, window long, length int, at long, slot long, slots array<long>"
     kind = lambda table, column: table.schema[column].dataType.simpleString()
     items = (_keyed(benchmark, item_column, item_text_column)
              .mapInArrow(_matches(list(range(1, length + 1)), literals), slots.format(kind(benchmark, item_column)))
@@ -141,15 +172,14 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, length: int
         shared = spark.sparkContext.broadcast(wanted)
         part = texts.mapInArrow(_matches(lengths, literals, shared), slots.format(kind(documents, id_column)))
         found = part if found is None else found.union(part)
-    pairs = F.zip_with("item_slots", "slots", lambda i, d: F.struct(i.alias("item"), d.alias("document")))
+    # A run has at most as many windows as its item.
     runs = (found.join(items, ["window", "length"])
             .groupBy("id", "key", "item", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.min("at").alias("first_word"), (F.max(F.col("at") + F.col("length")) - F.min("at")).alias("n_words"),
-                 F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    consistent = (values("item") == F.size("pairs")) & (values("document") == F.size("pairs"))
-    changed = F.size(F.filter("pairs", lambda p: p["item"] != p["document"])).cast("long")
-    best = F.max(F.struct("n_words", (-F.col("first_word")).alias("first"), (-changed).alias("changed")))
-    return (runs.where(consistent).groupBy("id", "item").agg(best.alias("best"))
+            .agg(F.collect_set(F.struct("at", "length", "slot", "slots", "item_slots")).alias("windows"))
+            .select("id", "item", "windows")
+            .mapInArrow(_stretches, f"id {kind(documents, id_column)}, item {kind(benchmark, item_column)}, "
+                                    "n_words long, first_word long, n_changed long"))
+    best = F.max(F.struct("n_words", (-F.col("first_word")).alias("first"), (-F.col("n_changed")).alias("changed")))
+    return (runs.where("n_words > 0").groupBy("id", "item").agg(best.alias("best"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.n_words",
                     (-F.col("best.first")).alias("first_word"), (-F.col("best.changed")).alias("n_changed")))
