@@ -3,7 +3,8 @@
 Text becomes a template: numbers, names and units turn into typed slots, other words stay.
 Windows of template words are joined on their hashes. A window counts only if its slots were
 filled consistently: what mostly stands for a value of the question stands for it here too. Two
-values of the question may have become one.
+values of the question may have become one. Verbatim copies are found by windows of the plain
+words, whatever these are.
 """
 
 from __future__ import annotations
@@ -73,12 +74,17 @@ def _templates(column: pa.Array) -> Iterator[Templates]:
         yield Templates(words, kinds, words.hashes, template)
 
 
-def _windows(texts: Templates, length: int, literals: float) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the windows of which a share of ``literals`` words is literal."""
+def _windows(texts: Templates, length: int, literals: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words and hashes of windows, and whether they are templates.
+
+    Templates are the windows of which a share of ``literals`` words is literal; all windows are there as plain words.
+    """
     at, hashes = texts.words.windows(length, values=texts.template)
-    plain = np.append(0, np.cumsum(texts.kinds == 0))
-    enough = plain[at + length] - plain[at] >= literals * length
-    return at[enough], hashes[enough]
+    literal = np.append(0, np.cumsum(texts.kinds == 0))
+    enough = literal[at + length] - literal[at] >= literals * length
+    plain = texts.words.windows(length, lane=1)[1]
+    return (np.concatenate([at[enough], at]), np.concatenate([hashes[enough], plain]),
+            np.arange(enough.sum() + len(at)) < enough.sum())
 
 
 def _matches(lengths: list[int], literals: float, shared=None):
@@ -90,20 +96,21 @@ def _matches(lengths: list[int], literals: float, shared=None):
                 slots = np.append(0, np.cumsum(texts.kinds > 0))
                 filled = texts.values[texts.kinds > 0].view(np.int64)
                 for length in lengths:
-                    at, hashes = _windows(texts, length, literals)
+                    at, hashes, template = _windows(texts, length, literals)
                     own = np.searchsorted(words.first, at, "right") - 1
                     if shared is None:  # an item shorter than a window is a window as a whole
                         chosen = np.minimum(words.counts[own], max(lengths)) == length
                     else:
                         wanted = shared.value
                         chosen = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
-                    at, hashes, own = at[chosen], hashes[chosen], own[chosen]
+                    at, hashes, own, template = at[chosen], hashes[chosen], own[chosen], template[chosen]
                     rows = pa.array(own + words.row)
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(rows), batch.column(1).take(rows),
                         pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), length), pa.int32()),
                         pa.array(at - words.first[own]), pa.array(slots[at] - slots[words.first[own]]),
-                        pa.array([filled[slots[a]:slots[a + length]] for a in at.tolist()], pa.list_(pa.int64()))],
+                        pa.array([filled[slots[a]:slots[a + length * t]] for a, t in zip(at.tolist(), template.tolist())],
+                                 pa.list_(pa.int64()))],
                         names=["id", "key", "window", "length", "at", "slot", "slots"])
     return matches
 
@@ -147,8 +154,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, length: int
                          item_text_column: str = "text") -> DataFrame:
     """Benchmark items that whole documents hold, verbatim or with other numbers, names or units.
 
-    A match is a window of ``length`` template words, a share of at least ``literals`` of them literal; an
-    item with fewer words must match as a whole. Letter case and punctuation do not matter. Returns for
+    A match is a window of ``length`` words, equal or with other values; of the latter a share of at least
+    ``literals`` must be literal words. An item with fewer words must match as a whole. Letter case and punctuation do not matter. Returns for
     each document and item ``n_words`` matched in a row, ``first_word`` (in the document, from 0)
     and ``n_changed`` slot values. Null and empty texts match nothing; a repeated row is reported
     once; other columns are ignored.
