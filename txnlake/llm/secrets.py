@@ -3,7 +3,8 @@
 Three patterns find assigned passwords and tokens, cloud access keys and long hexadecimal
 strings. Beyond them, random strings give themselves away to a tokenizer: its vocabulary
 holds the pieces of ordinary words and names, so ordinary text takes several characters a
-token and random characters take less than two.
+token and random characters take less than two. This holds for whole strings and for the parts
+between their separators, so that a key stands out after the words of a path.
 """
 
 from __future__ import annotations
@@ -25,11 +26,17 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+_LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
+#: Names in programs: letters joined by underscores.
+_IDENTIFIER = re.compile(r"_*[A-Za-z]{1,15}(_+[A-Za-z]{1,15})+_*")
+#: Rare long words take down to 1.6 characters a token, and have more vowels than most random letters.
+_WORD_RATIO, _WORD_VOWELS = 1.6, 0.3
+_VOWEL = re.compile(r"[aeiouy]", re.IGNORECASE)
 #: Published digests (MD5 and the SHA family) and UUIDs, which name things and open nothing.
 _KNOWN = re.compile(
     r"[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
     r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+_PART = re.compile(rf"(?<![A-Za-z0-9])(?:{_KNOWN.pattern})(?![A-Za-z0-9])|[A-Za-z0-9+]+")
 #: How the rank files' vocabularies split text before encoding it.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,11 +52,40 @@ def _encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _dense(string: str, vocabulary_path: str, max_ratio: float) -> bool:
+    return len(string) <= max_ratio * len(_encoding(vocabulary_path).encode_ordinary(string))
+
+
+def _is_random(string: str, vocabulary_path: str, max_ratio: float) -> bool:
+    if len(string) < 16 or not _LETTER.search(string) or _KNOWN.fullmatch(string) or _IDENTIFIER.fullmatch(string):
+        return False
+    if not _DIGIT.search(string) and len(_VOWEL.findall(string)) >= _WORD_VOWELS * len(string):
+        max_ratio = min(max_ratio, _WORD_RATIO)
+    return _dense(string, vocabulary_path, max_ratio)
+
+
+def _random_parts(string: str, vocabulary_path: str, max_ratio: float) -> Iterator[tuple[int, int]]:
+    """Stretches of neighbouring parts that each have few characters a token, and are random together."""
+    stretches, open_ = [], False
+    for m in _PART.finditer(string):
+        dense = not _KNOWN.fullmatch(m.group()) and _dense(m.group(), vocabulary_path, max_ratio)
+        if dense and open_:
+            stretches[-1].append(m.span())
+        elif dense:
+            stretches.append([m.span()])
+        open_ = dense
+    for parts in stretches:
+        start, end = parts[0][0], parts[-1][1]
+        # Dates and numbered folders are made of short parts only.
+        if max(b - a for a, b in parts) >= 8 and _is_random(string[start:end], vocabulary_path, max_ratio):
+            yield start, end
+
+
 def find_secrets(text: str, vocabulary_path: str, max_ratio: float = 2.0) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points) of each secret, by start and then by kind.
 
-    ``random`` spans have at most ``max_ratio`` characters a token, hold letters and digits,
-    are no known digest or UUID, and do not overlap what the patterns found.
+    ``random`` spans have at most ``max_ratio`` characters a token, hold letters,
+    are no known digest, UUID, identifier or rare word, and do not overlap what the patterns found.
     """
     found = []
     if "=" in text or ":" in text:
@@ -59,11 +95,13 @@ def find_secrets(text: str, vocabulary_path: str, max_ratio: float = 2.0) -> lis
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     taken = sorted(span[1:] for span in found)
     for m in _STRING.finditer(text):
-        string = m.group()
-        if _MIXED.match(string) and not _KNOWN.fullmatch(string):
-            if not any(start < m.end() and end > m.start() for start, end in taken):
-                if len(string) <= max_ratio * len(_encoding(vocabulary_path).encode_ordinary(string)):
-                    found.append(("random", *m.span()))
+        string, at = m.group(), m.start()
+        free = lambda a, b: not any(start < b and end > a for start, end in taken)
+        if free(*m.span()) and _is_random(string, vocabulary_path, max_ratio):
+            found.append(("random", *m.span()))
+        elif not string.isalnum() and not _KNOWN.fullmatch(string):
+            found += [("random", at + a, at + b) for a, b in _random_parts(string, vocabulary_path, max_ratio)
+                      if free(at + a, at + b)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
