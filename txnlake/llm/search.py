@@ -178,9 +178,10 @@ class _Shard:
         scores = np.take_along_axis(totals, best, 1) + np.einsum("qt,tqk->qk", weights, self.dense[:, best])
         scores = _rounded(scores)
         bounds = totals.reshape(len(queries), -1, _BLOCK).max(axis=2) + weights @ self.most
-        needed = bounds * np.float32(1.0001) >= scores.min(axis=1)[:, None]
+        bounds = bounds * np.float32(1.0001) + np.float32(1 / 1024)  # both sides of a comparison are rounded
+        needed = bounds >= scores.min(axis=1)[:, None]
         for block in np.argsort(-needed.sum(axis=0)).tolist():
-            asked = np.flatnonzero(needed[:, block] & (bounds[:, block] * np.float32(1.0001) >= scores.min(axis=1)))
+            asked = np.flatnonzero(needed[:, block] & (bounds[:, block] >= scores.min(axis=1)))
             if not len(asked):
                 continue
             own = slice(block * _BLOCK, (block + 1) * _BLOCK)
