@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ def _layout(words: Words, source: list, lang: list) -> np.ndarray:
     distinct = np.bincount(words.documents[order][fresh[:len(order)]], minlength=len(sizes))
     columns.append(np.digitize(distinct / np.maximum(words.counts, 1), [0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9]))
     columns.append(np.log2(sizes + 1).astype(np.int64))
-    columns += [np.array([int.from_bytes(str(v).encode()[-6:], "little") for v in column], np.int64)
+    columns += [np.array([int.from_bytes(blake2b(str(v).encode(), digest_size=6).digest(), "little") for v in column], np.int64)
                 for column in (source, lang)]
     keys = [mix(c.astype(np.uint64) + np.uint64((i + 1) << 50)) & np.uint64(_BUCKETS - 1) for i, c in enumerate(columns)]
     return np.stack(keys, axis=1).astype(np.int64)
