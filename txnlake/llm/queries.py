@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm import (decontamination, masked_lm, packing, quality, repeated_passages, search, secrets, signature_trees,
-                         token_archive, warc)
+                         token_archive, url_filter, vector_codes, warc)
+from txnlake.llm.staging import staged
 from txnlake.session import new_run_dir
 
+#: Sites that are allowed or blocked whatever their address looks like; the longest fitting one decides.
+SITE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
+              ("block", "com/de/"))
 
 #: The folder that holds this package.
 _CODE = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -98,3 +103,22 @@ def likely_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a masked language model of the whole corpus finds every document."""
     documents = corpus_table(spark, folder, "documents")
     return masked_lm.score_likelihood(documents, masked_lm.train_masked_model(documents))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as 16 bytes, with its error and the summed error of all vectors of its label."""
+    codes, books = vector_codes.compress_vectors(corpus_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
+    salts = 16  # a label that very many vectors carry is met by as many tasks
+    by_label = staged(codes.groupBy("label").agg(F.sum(F.col("error").cast("decimal(38,0)")).try_cast("bigint").alias("label_error")),
+                      "label-errors")
+    by_label = by_label.select(F.col("label").alias("of"), "label_error", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    coded = codes.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(salts)).cast("int"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of")) & (F.col("part") == F.col("salt"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0"))), "").alias("code"),
+        "error", "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages' addresses may be used, by the site rules and the vocabulary of unwanted terms."""
+    return url_filter.judge_urls(corpus_table(spark, folder, "pages"), SITE_RULES)
