@@ -102,9 +102,8 @@ def stream_silver_rows(bronze: DataFrame) -> DataFrame:
     return dedupe_transactions(enrich_stream(bronze))
 
 
-def strict_stream_silver_rows(bronze: DataFrame) -> DataFrame:
+def strict_silver_rows(silver: DataFrame) -> DataFrame:
     """Streaming silver under the batch rules: typed ``dob``, age, amount filter."""
-    silver = stream_silver_rows(bronze)
     typed = (silver.withColumn("dob", parse_iso_date("dob"))
                    .withColumn("customer_age", customer_age("trans_date", "dob")))
     order = [c for c in silver.columns if c != "dob"] + ["dob", "customer_age"]

@@ -1,33 +1,60 @@
-"""Where a lake run keeps its tables, checkpoints and models."""
+"""Where a lake keeps its tables, checkpoints and models.
+
+A lasting lake serves many runs. Its streaming tables only grow. Every refresh
+of the batch tables writes a new *load*, a folder of its own, and then commits
+it: until then readers see the load before, and nothing is deleted. Rows merged
+into the fact belong to a load too, because they carry the keys of its
+dimensions.
+"""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from txnlake.session import new_run_dir, prepare_session
+from txnlake.sources.tables import append_table, read_if_present
 
 log = logging.getLogger("txnlake")
 
+#: The session setting that names the lasting lake's folder.
+LAKE_SETTING = "txnlake.lake"
+_LOADS = "load string, committed_at timestamp"
+
 
 @dataclass(frozen=True)
 class LakePaths:
-    """Table and checkpoint folders under one lake root."""
+    """Table and checkpoint folders under one lake root; batch tables are those of ``load``, if given."""
 
     root: str
+    load: str | None = None
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    def _batch(self, *parts: str) -> str:
+        return self._p("loads", self.load, *parts) if self.load else self._p(*parts)
+
+    @property
+    def loads(self) -> str:
+        """The loads that were committed, newest last."""
+        return self._p("committed_loads")
+
+    def next_load(self) -> LakePaths:
+        """The same lake with fresh folders for its batch tables."""
+        return replace(self, load=f"load-{uuid.uuid4().hex[:12]}")
+
     @property
     def bronze(self) -> str:
-        return self._p("processed", "bronze", "transactions")
+        return self._batch("processed", "bronze", "transactions")
 
     @property
     def silver(self) -> str:
-        return self._p("processed", "silver", "transactions")
+        return self._batch("processed", "silver", "transactions")
 
     @property
     def stream_bronze(self) -> str:
@@ -52,8 +79,13 @@ class LakePaths:
     def checkpoint(self, query: str) -> str:
         return self._p("processed", "checkpoints", query)
 
+    @property
+    def merge_checkpoint(self) -> str:
+        """Progress of the merge stream. A new load starts over, so that it gets all streamed rows again."""
+        return self._batch("processed", "checkpoints", "fact_merge")
+
     def gold(self, table: str) -> str:
-        return self._p("curated", "gold", table)
+        return self._batch("curated", "gold", table)
 
     @property
     def dim_customer(self) -> str:
@@ -77,7 +109,7 @@ class LakePaths:
         return self.gold("fact_transaction_merged")
 
     def audit(self, name: str) -> str:
-        return self._p("curated", "audit", name)
+        return self._batch("curated", "audit", name)
 
     def model(self, name: str) -> str:
         return self._p("models", name)
@@ -92,3 +124,24 @@ def new_lake(spark: SparkSession, job: str) -> LakePaths:
     paths = LakePaths(new_run_dir(spark, job))
     log.info("%s writes under %s", job, paths.root)
     return paths
+
+
+def open_lake(spark: SparkSession, root: str) -> LakePaths:
+    """The lasting lake at ``root`` with the tables of its newest committed load, if it has one."""
+    prepare_session(spark)
+    loads = read_if_present(spark, LakePaths(root).loads, _LOADS)
+    newest = loads and loads.orderBy(F.desc("committed_at"), F.desc("load")).first()
+    return LakePaths(root, newest.load if newest else None)
+
+
+def commit_load(spark: SparkSession, lake: LakePaths) -> None:
+    """Make the batch tables of ``lake`` those that readers of the lasting lake see."""
+    row = spark.createDataFrame([(lake.load,)], "load string").withColumn("committed_at", F.current_timestamp())
+    append_table(row.coalesce(1), lake.loads)
+    log.info("committed %s of %s", lake.load, lake.root)
+
+
+def job_lake(spark: SparkSession, job: str) -> LakePaths:
+    """The lasting lake that the session names in ``txnlake.lake``, else a fresh one for this run."""
+    named = spark.conf.get(LAKE_SETTING, None)
+    return open_lake(spark, named) if named else new_lake(spark, job)

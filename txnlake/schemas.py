@@ -55,6 +55,9 @@ CUSTOMER_ATTRIBUTES = ["full_name", "gender", "dob", "customer_age", "job",
 FACT_COLUMNS = ["trans_num", "customer_key", "merchant_key", "date_key", "trans_ts",
                 "trans_hour", "amt", "lat", "long", "merch_lat", "merch_long", "is_fraud"]
 
+FACT_SCHEMA = ("trans_num string, customer_key bigint, merchant_key bigint, date_key int, trans_ts timestamp, "
+               "trans_hour int, amt double, lat double, long double, merch_lat double, merch_long double, is_fraud int")
+
 # Envelope columns as the broker delivers them.
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("body", T.BinaryType(), True),

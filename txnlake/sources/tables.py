@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,6 +35,16 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None when no such folder exists. Any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT,
                     partition_by: list[str] | None = None) -> None:
     """Replace a table's contents with ``df``."""
