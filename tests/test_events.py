@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+import json
 import math
 from collections import Counter
 
@@ -13,7 +15,7 @@ from tests import brute
 from txnlake.plans import events as EV
 from txnlake.plans import quality as Q
 from txnlake.plans import sketches as SK
-from txnlake.schemas import TRANSACTION_COLUMNS
+from txnlake.schemas import TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 from txnlake.sources.events import parse_envelopes
 
 
@@ -203,3 +205,56 @@ def test_published_body_holds_every_field(spark):
 
     rows = spark.createDataFrame([("a", float("nan"), None)], "trans_num string, amt double, zip int")
     assert rows.select(encode_event_json()).first()[0] == '{"trans_num":"a","amt":NaN,"zip":null}'
+
+
+def _repaired(raw: bytes) -> dict | None:
+    """The fields of a body whose decimals that are whole numbers were written as integers, if it has any."""
+    obj, found = brute.load_body(raw), False
+    if obj is None:
+        return None
+    exact = json.loads(raw.decode(), parse_float=decimal.Decimal)
+    for name in brute.INTEGER_FIELDS:
+        value, limit = exact.get(name), brute._LIMITS[dict(TRANSACTION_FIELDS)[name].simpleString()]
+        if isinstance(value, decimal.Decimal) and value == value.to_integral_value() and -limit <= value < limit:
+            obj[name], found = int(value), True
+    return brute.parse_fields(json.dumps(obj).encode()) if found else None
+
+
+def _check_repairs(rows, bodies):
+    want = {key: fields for key, raw in bodies.items() if (fields := _repaired(raw))}
+    assert {(r.partition, r.sequenceNumber) for r in rows} == set(want) and len(rows) == len(want)
+    for r in rows:
+        for name, value in want[r.partition, r.sequenceNumber].items():
+            assert value == "skip" or r[name] == value or value != value and r[name] != r[name], (name, r[name], value)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_mistyped_numbers_are_repaired(spark, data_root, data):
+    from txnlake.plans.events import mistyped_event_repair
+
+    events = spark.read.parquet(f"{data_root}/{data}/txn_events.parquet").dropDuplicates(["partition", "sequenceNumber"]).collect()
+    rows = mistyped_event_repair(spark, f"{data_root}/{data}").dropDuplicates(["partition", "sequenceNumber"]).collect()
+    assert rows
+    _check_repairs(rows, {(e.partition, e.sequenceNumber): bytes(e.body) for e in events})
+
+
+def test_repairs_keep_every_digit(spark):
+    from txnlake.sources.events import repaired_events
+
+    numbers = ["4123456789012345679.0", "4.123456789012345679e18", "9223372036854775807.00", "9223372036854775808.0", "1e400", "-0.0", "1.5",
+               "12345.00000000000000000001", "5E2", '"7.0"', "NaN", "true", "null", "[1.0]", "7", "-9223372036854775808.0"]
+    # Made-up bodies with odd numbers in integer fields.
+    bodies = [f'{{"cc_num": {n}, "zip": {z}, "merchant": "m", "more": {{"a": 1, "a": 2}}}}' for n in numbers for z in ("1", "33.0", "2147483648.0")]
+    bodies += ['{"zip": 3.0', '{"zip": 3.0} {}', "", '{"is_fraud": 1.0, "amt": NaN, "job": NaN}']
+    table = spark.createDataFrame([("0", i, b.encode()) for i, b in enumerate(bodies)], "partition string, sequenceNumber long, body binary")
+    _check_repairs(repaired_events(table, ["partition", "sequenceNumber"]).collect(), {("0", i): b.encode() for i, b in enumerate(bodies)})
+
+
+def test_bodies_are_parsed_once(spark, sf0001):
+    from txnlake.plans.events import classify_envelopes
+    from txnlake.sources.events import parse_envelopes
+
+    events = spark.read.parquet(f"{sf0001}/txn_events.parquet")
+    for rows in (classify_envelopes(events), parse_envelopes(events)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1

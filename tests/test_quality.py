@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 from txnlake.plans import quality as P
 from txnlake.plans import sketches as SK
@@ -16,6 +17,7 @@ SQL_CASES = [
      P.MERCHANT_CATEGORY_CONFLICTS_SQL),
     ("card_attribute_drift", P.card_attribute_drift, P.CARD_ATTRIBUTE_DRIFT_SQL),
     ("fact_key_integrity", P.fact_key_integrity, P.FACT_KEY_INTEGRITY_SQL),
+    ("merchant_key_drift", P.merchant_key_drift, P.MERCHANT_KEY_DRIFT_SQL),
 ]
 
 
@@ -144,3 +146,23 @@ def test_schema_report_names_either_index_column(spark):
     report = {r[0]: r[3] for r in schema_report(df.schema)}
     assert report["Unnamed: 0"] == "index"
     assert sum(s == "ok" for s in report.values()) == 22
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_event_backlog(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    loaded = {r.trans_date: r.loaded_at for r in spark.read.parquet(f"{path}/gold_calendar_live.parquet").collect()}
+    dated = {}
+    for e in spark.read.parquet(f"{path}/txn_events.parquet").collect():
+        fields = brute.parse_fields(bytes(e.body))
+        time = brute.parse_time(fields["trans_date_trans_time"])
+        if fields["trans_num"] is not None and time and time.date() in loaded:
+            dated.setdefault(fields["trans_num"], []).append((e.enqueuedTime, time.date()))
+    want = {}
+    for found in dated.values():
+        if all(arrived > loaded[day] for arrived, day in found):
+            ids, dates = want.setdefault(min(found)[0].date(), [[], set()])
+            ids.append(1)
+            dates.update(day for _, day in found)
+    got = {r.arrival_date: (r.ids, r.dates) for r in P.late_event_backlog(spark, path).collect()}
+    assert got == {day: (len(ids), len(dates)) for day, (ids, dates) in want.items()}

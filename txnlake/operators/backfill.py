@@ -8,12 +8,32 @@ key without numbering rows in one partition. New dates get their
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions import customer_age, parse_iso_date
 from txnlake.operators.star import calendar_rows, with_surrogate_key
 from txnlake.schemas import CUSTOMER_ATTRIBUTES
+from txnlake.sources.tables import append_table, read_if_present
+
+
+@dataclass(frozen=True)
+class DimensionTable:
+    """A dimension kept as a published snapshot and the members added to it since."""
+
+    base: str
+    added: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        members = spark.read.parquet(self.base)
+        added = read_if_present(spark, self.added, members.schema)
+        return members if added is None else members.unionByName(added)
+
+    def add(self, members: DataFrame) -> None:
+        columns = members.sparkSession.read.parquet(self.base).columns
+        append_table(members.select(*columns), self.added)
 
 
 def _max_key(dim: DataFrame, key: str) -> int:
@@ -46,6 +66,14 @@ def new_dates(silver: DataFrame, calendar: DataFrame) -> DataFrame:
     return calendar_rows(dates.join(known, "trans_date", "left_anti"))
 
 
+def extend_dimensions(silver: DataFrame, customers: DimensionTable, merchants: DimensionTable,
+                      calendar: DimensionTable) -> None:
+    """Add the cards, merchants and dates of ``silver`` that the dimensions lack; a second run adds none."""
+    spark = silver.sparkSession
+    for dimension, missing in ((customers, new_customers), (merchants, new_merchants), (calendar, new_dates)):
+        dimension.add(missing(silver, dimension.read(spark)))
+
+
 def new_member_report(customers: DataFrame, merchants: DataFrame, dates: DataFrame) -> DataFrame:
     """(dimension, natural_key, surrogate_key) for the added members."""
     c = customers.select(F.lit("customer").alias("dimension"),

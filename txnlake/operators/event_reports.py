@@ -94,3 +94,20 @@ def new_cards(silver: DataFrame, customers: DataFrame) -> DataFrame:
         F.count("merchant").alias("merchants"))
     known = customers.where(F.col("cc_num").isNotNull()).select("cc_num").distinct()
     return per.join(known, "cc_num", "left_anti")
+
+
+def late_backlog(envelopes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Ids that arrived only after the calendar had their date, per day of their first arrival.
+
+    ``calendar`` says in ``loaded_at`` when each date was added. An id counts if all its envelopes with a date of the calendar
+    came later than that; a redelivery, being later still, changes nothing.
+    """
+    day = F.to_date(parse_utc_time("trans_date_trans_time"))
+    arrived = (parsed_with_envelope(envelopes, keep=["enqueuedTime"]).where(F.col("trans_num").isNotNull())
+               .groupBy("trans_num", day.alias("trans_date")).agg(F.min("enqueuedTime").alias("first")))
+    ids = (arrived.join(calendar.select("trans_date", "loaded_at"), "trans_date").groupBy("trans_num")
+           .agg(F.min("first").alias("first"), F.every(F.col("first") > F.col("loaded_at")).alias("late"),
+                F.collect_set("trans_date").alias("dates")).where("late"))  # at most the calendar's dates
+    return (ids.select(F.to_date("first").alias("arrival_date"), F.posexplode("dates").alias("place", "trans_date"))
+            .groupBy("arrival_date", "trans_date").agg(count_if(F.col("place") == 0).alias("ids"))
+            .groupBy("arrival_date").agg(F.sum("ids").alias("ids"), F.count(F.lit(1)).alias("dates")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions import haversine_km
+from txnlake.functions import haversine_km, parse_utc_time
 from txnlake.operators.common import count_if, is_fraud, left_lookup, valid_amount
 
 
@@ -174,20 +174,62 @@ def card_fraud_exposure(fact: DataFrame) -> DataFrame:
     """Per card with a dated fraud row: first fraud time, fraud rows and amount,
     and rows of any label after the first fraud.
 
-    Two map-side-combined aggregations: the first finds each card's first
-    fraud time; the second, after joining that one-row-per-card result back,
-    counts the later rows.
+    Rows are first combined per card and moment, so that a busy card neither
+    meets in one task nor is joined row by row.
     """
-    cards = fact.where(F.col("customer_key").isNotNull())
-    first = (cards.where(is_fraud() & F.col("trans_ts").isNotNull())
-                  .groupBy("customer_key").agg(F.min("trans_ts").alias("first_fraud_ts")))
-    joined = cards.join(first, "customer_key")
-    return (joined.groupBy("customer_key", "first_fraud_ts")
-                  .agg(count_if(is_fraud()).alias("fraud_txns"),
-                       F.sum(F.when(is_fraud(), F.col("amt"))).alias("fraud_amount"),
-                       count_if(F.col("trans_ts") > F.col("first_fraud_ts")).alias("txns_after"))
-                  .select("customer_key", "first_fraud_ts", "fraud_txns", "fraud_amount",
-                          "txns_after"))
+    moments = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key", "trans_ts")
+                   .agg(F.count(F.lit(1)).alias("n"), count_if(is_fraud()).alias("frauds"),
+                        F.sum(F.when(is_fraud(), F.col("amt"))).alias("amount")))
+    first = (moments.where((F.col("frauds") > 0) & F.col("trans_ts").isNotNull())
+                    .groupBy("customer_key").agg(F.min("trans_ts").alias("first_fraud_ts")))
+    after = F.when(F.col("trans_ts") > F.col("first_fraud_ts"), F.col("n")).otherwise(0)
+    return (moments.join(first, "customer_key").groupBy("customer_key", "first_fraud_ts")
+                   .agg(F.sum("frauds").alias("fraud_txns"), F.sum("amount").alias("fraud_amount"),
+                        F.sum(after).alias("txns_after")))
+
+
+def common_purchase_points(fact: DataFrame, dim_merchant: DataFrame) -> DataFrame:
+    """Merchants that cards used before their first fraud, and how many other cards used them.
+
+    Only a card's first visit to each merchant matters, so rows are combined per card and merchant
+    before cards are compared, and repeated rows change nothing.
+    """
+    dated = fact.where(F.col("customer_key").isNotNull() & F.col("trans_ts").isNotNull())
+    visits = (dated.where(F.col("merchant_key").isNotNull()).groupBy("customer_key", "merchant_key")
+                   .agg(F.min("trans_ts").alias("first_visit")))
+    frauds = dated.where(is_fraud()).groupBy("customer_key").agg(F.min("trans_ts").alias("first_fraud"))
+    points = (visits.join(frauds, "customer_key", "left").groupBy("merchant_key")
+                    .agg(count_if(F.col("first_visit") < F.col("first_fraud")).alias("compromised_cards"),
+                         count_if(F.col("first_fraud").isNull()).alias("clean_cards"))
+                    .where("compromised_cards > 0"))
+    share = F.col("compromised_cards") / (F.col("compromised_cards") + F.col("clean_cards"))
+    return left_lookup(points, dim_merchant, "merchant_key", ["merchant"]).select(
+        "merchant_key", "merchant", "compromised_cards", "clean_cards", share.alias("compromised_share"))
+
+
+FRAUD_RULES = ["high_amount", "night", "high_amount_night"]
+
+
+def fraud_rules_backtest(history: DataFrame) -> DataFrame:
+    """Precision and recall of fixed rules: an amount over 200, a time from 22:00 to 03:59, and both at once.
+
+    A transaction is an id with a fraud label in any of its rows. It is a fraud, and a rule flags it, if any of its
+    rows says so; repeated rows change nothing.
+    """
+    high = valid_amount() & (F.col("amt") > 200)
+    night = F.coalesce(F.hour(parse_utc_time("trans_date_trans_time")).isin(22, 23, 0, 1, 2, 3), F.lit(False))
+    ids = (history.where(F.col("trans_num").isNotNull()).groupBy("trans_num")
+                  .agg(F.max("is_fraud").alias("label"), F.max(F.coalesce(is_fraud(), F.lit(False))).alias("fraud"),
+                       *(F.max(rule).alias(name) for name, rule in zip(FRAUD_RULES, [high, night, high & night])))
+                  .where("label IS NOT NULL"))
+    counts = ids.agg(count_if(F.col("fraud")).alias("frauds"),
+                     *(count_if(F.col(rule)).alias(rule) for rule in FRAUD_RULES),
+                     *(count_if(F.col(rule) & F.col("fraud")).alias(f"{rule}_frauds") for rule in FRAUD_RULES))
+    rules = F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("flagged"), F.col(f"{rule}_frauds").alias("frauds_flagged"))
+                      for rule in FRAUD_RULES))
+    share = lambda whole: F.try_divide(F.col("frauds_flagged").cast("double"), F.col(whole))
+    return counts.select("frauds", F.inline(rules)).select(
+        "rule", "flagged", "frauds_flagged", share("flagged").alias("precision"), share("frauds").alias("recall"))
 
 
 def star_report(fact: DataFrame, dim_customer: DataFrame, dim_merchant: DataFrame,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from txnlake.operators.clean import stream_silver_rows
 from txnlake.plans.layout import LakePaths, log, new_lake
-from txnlake.sources.events import body_text, parse_envelopes, quarantine_reason
+from txnlake.schemas import STREAM_BRONZE_COLUMNS
+from txnlake.sources.events import body_text, parse_envelopes, quarantine_reason, repaired_events
 from txnlake.sources.tables import overwrite_table, read_source, read_table
 
 
@@ -43,7 +44,8 @@ def split_quarantine(spark: SparkSession, envelopes: DataFrame, lake: LakePaths)
 
     Returns the quarantine table as written.
     """
-    classified = classify_envelopes(envelopes)
+    overwrite_table(classify_envelopes(envelopes), lake.classified)
+    classified = read_table(spark, lake.classified)
     bad = classified.where(F.col("reason").isNotNull()).select(
         "partition", "sequenceNumber", "enqueuedTime", "reason", body_text("body").alias("body"))
     overwrite_table(bad, lake.quarantine)
@@ -56,3 +58,12 @@ def malformed_event_quarantine(spark: SparkSession, source_dir: str) -> DataFram
     """Set aside envelopes whose body is unusable or mistyped, with a reason."""
     lake = new_lake(spark, "malformed_event_quarantine")
     return split_quarantine(spark, read_source(spark, source_dir, "txn_events"), lake)
+
+
+def mistyped_event_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recover transactions whose whole numbers were written as decimals, in a table beside streaming bronze."""
+    lake = new_lake(spark, "mistyped_event_repair")
+    envelopes = read_source(spark, source_dir, "txn_events").withColumnRenamed("enqueuedTime", "event_enqueued_ts")
+    repaired = repaired_events(envelopes, ["partition", "sequenceNumber", "event_enqueued_ts"])
+    overwrite_table(repaired.select("partition", "sequenceNumber", *STREAM_BRONZE_COLUMNS), lake.repaired)
+    return read_table(spark, lake.repaired)

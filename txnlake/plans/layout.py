@@ -72,6 +72,16 @@ class LakePaths:
     def quarantine(self) -> str:
         return self._p("processed", "quarantine", "envelopes")
 
+    @property
+    def classified(self) -> str:
+        """Envelopes with the reason to set them aside, if any."""
+        return self._p("processed", "classified", "envelopes")
+
+    @property
+    def repaired(self) -> str:
+        """Rows of the event feed whose mistyped numbers were recovered."""
+        return self._p("processed", "repaired_streaming", "transactions")
+
     @property
     def landing(self) -> str:
         return self._p("raw", "envelopes")
@@ -145,3 +155,8 @@ def job_lake(spark: SparkSession, job: str) -> LakePaths:
     """The lasting lake that the session names in ``txnlake.lake``, else a fresh one for this run."""
     named = spark.conf.get(LAKE_SETTING, None)
     return open_lake(spark, named) if named else new_lake(spark, job)
+
+
+def published_lake(spark: SparkSession, job: str) -> LakePaths:
+    """Where merges into a published gold star keep what they add; lasting if the session names a lake."""
+    return LakePaths(f"{job_lake(spark, job).root.rstrip('/')}/published")

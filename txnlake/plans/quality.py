@@ -161,3 +161,28 @@ def new_cards_in_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streamed cards missing from the card dimension."""
     env, cust = _read(spark, source_dir, "txn_events", "gold_customer")
     return E.new_cards(event_silver(env), cust)
+
+
+MERCHANT_KEY_DRIFT_SQL = """
+WITH rows AS (SELECT merchant, category, count(*) AS n FROM txn_history
+              WHERE merchant IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, sum(n) OVER (PARTITION BY merchant) AS total,
+                  row_number() OVER (PARTITION BY merchant ORDER BY n DESC, category) AS place FROM rows)
+SELECT m.merchant_key, m.merchant, m.category AS gold_category, r.category AS history_category,
+       r.total::BIGINT AS history_rows, r.n AS history_category_rows, coalesce(o.n, 0) AS gold_category_rows
+FROM gold_merchant m JOIN ranked r ON m.merchant = r.merchant AND r.place = 1
+LEFT JOIN rows o ON m.merchant = o.merchant AND m.category = o.category
+WHERE m.category IS NULL OR coalesce(o.n, 0) < r.n
+"""
+
+
+def merchant_key_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants whose dimension category is not the one that most of their history rows carry."""
+    merchants, history = _read(spark, source_dir, "gold_merchant", "txn_history")
+    return Q.merchant_key_drift(merchants, history)
+
+
+def late_event_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids per arrival day that a refresh of already loaded dates would have to pick up."""
+    env, calendar = _read(spark, source_dir, "txn_events", "gold_calendar_live")
+    return E.late_backlog(env, calendar)

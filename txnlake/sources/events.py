@@ -14,6 +14,10 @@ All of it is ``from_json`` on the JVM; nothing leaves the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +34,10 @@ from txnlake.schemas import (
 # The JSON writer spells a bare NaN token in a text field like this.
 _BARE_NAN_AS_TEXT = '"NaN"'
 
+# How a number that is no integer, or text, shows in an integer field. 12345.0 is a short decimal without a
+# scale; whole numbers beyond 64 bits are longer ones.
+_NOT_INTEGER = r"^(STRING|FLOAT|DOUBLE|DECIMAL\((\d+,[1-9]\d*|(\d|1[0-8]),0)\))$"
+
 QUARANTINE_REASONS = ["not_json", "no_id", "bad_type"]
 
 
@@ -54,6 +62,11 @@ def parse_event_json(text, schema: T.StructType = TRANSACTION_SCHEMA) -> Column:
                                    T.ArrayType(schema)), nothing)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` needs it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _only_object(text: Column, objects) -> Column:
     """The single object that ``text`` holds, or NULL.
 
@@ -62,7 +75,7 @@ def _only_object(text: Column, objects) -> Column:
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), objects,
                          {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    return _once(parsed, lambda found: F.when(F.size(found) == 1, found[0]))
 
 
 def _field(struct: str, name: str, dtype: T.DataType) -> Column:
@@ -102,21 +115,47 @@ def quarantine_reason(body="body") -> Column:
     ``bad_type``: an integer field holds a non-integer number or text, or a
     double field holds text.
     """
-    m = _only_object(body_text(body), "array<map<string,variant>>")
+    checked = ", ".join(f"{name}: variant" for name in ["trans_num", *INTEGER_FIELDS, *DOUBLE_FIELDS])
 
-    def kind(name: str) -> Column:
-        return F.schema_of_variant(m[name])
+    def reason(fields: Column) -> Column:
+        kind = lambda name: F.coalesce(F.schema_of_variant(fields[name]), F.lit(""))
+        bad = [kind(name).rlike(_NOT_INTEGER) for name in INTEGER_FIELDS] + [kind(name) == "STRING" for name in DOUBLE_FIELDS]
+        return (F.when(fields.isNull(), F.lit("not_json"))
+                 .when(kind("trans_num") != "STRING", F.lit("no_id"))
+                 .when(reduce(or_, bad), F.lit("bad_type")))
 
-    # 12345.0 is a short decimal without a scale; whole numbers beyond 64 bits are longer ones.
-    not_integer = r"^(STRING|FLOAT|DOUBLE|DECIMAL\((\d+,[1-9]\d*|(\d|1[0-8]),0)\))$"
-    bad_integer = [F.coalesce(kind(n).rlike(not_integer), F.lit(False)) for n in INTEGER_FIELDS]
-    bad_double = [F.coalesce(kind(n) == F.lit("STRING"), F.lit(False)) for n in DOUBLE_FIELDS]
-    bad = bad_integer[0]
-    for c in bad_integer[1:] + bad_double:
-        bad = bad | c
-    return (F.when(m.isNull(), F.lit("not_json"))
-             .when(~F.coalesce(kind("trans_num") == F.lit("STRING"), F.lit(False)), F.lit("no_id"))
-             .when(bad, F.lit("bad_type")))
+    return _once(_only_object(body_text(body), f"array<struct<{checked}>>"), reason)
+
+
+def repaired_events(envelopes: DataFrame, keep: list[str]) -> DataFrame:
+    """Envelopes that parsing alone would spoil because a whole number was written as a decimal (``12345.0``).
+
+    Returns ``keep`` and the 22 transaction fields, with each such number as the integer that it is,
+    to the last digit. Real fractions, text and numbers too large for an integer field give NULL, as always.
+    """
+    loose = T.StructType([T.StructField(n, T.VariantType() if n in INTEGER_FIELDS else t) for n, t in TRANSACTION_FIELDS])
+    digits = T.StructType([T.StructField(n, T.DecimalType(38, 19)) for n in INTEGER_FIELDS])
+
+    def fields(data: Column) -> Column:
+        # Numbers with an exponent are doubles by now; their digits are read once more, exactly.
+        exact = _only_object(body_text("body"), T.ArrayType(digits))
+        columns, repaired = [], []
+        for name, dtype in TRANSACTION_FIELDS:
+            value = data[name]
+            if name in INTEGER_FIELDS:
+                kind, number = F.coalesce(F.schema_of_variant(value), F.lit("")), exact[name]
+                text = (F.when(kind.rlike("^(DOUBLE|FLOAT)$"), F.when(number % 1 == 0, number.cast("decimal(38,0)").cast("string")))
+                         .when(kind.rlike("^(BIGINT|DECIMAL.*)$"), F.try_variant_get(value, "$", "string")))
+                value = F.when(text.rlike("^-?[0-9]+$"), text.try_cast(dtype))
+                repaired.append((kind != "BIGINT") & value.isNotNull())
+            elif isinstance(dtype, T.StringType):
+                value = F.when(value != F.lit(_BARE_NAN_AS_TEXT), value)
+            columns.append(value.alias(name))
+        return F.struct(*columns, reduce(or_, repaired).alias("repaired"))
+
+    parsed = _only_object(body_text("body"), T.ArrayType(loose))
+    rows = F.filter(F.transform(F.array(parsed), fields), lambda row: row.repaired)
+    return envelopes.select(*keep, F.inline(rows)).drop("repaired")
 
 
 def encode_event_json(columns: list[str] | None = None) -> Column:
@@ -135,5 +174,5 @@ def encode_event_json(columns: list[str] | None = None) -> Column:
 __all__ = [
     "QUARANTINE_REASONS", "TRANSACTION_COLUMNS", "body_text", "decode_envelope",
     "encode_event_json", "flatten_payload", "parse_envelopes", "parse_event_json",
-    "parsed_with_envelope", "quarantine_reason",
+    "parsed_with_envelope", "quarantine_reason", "repaired_events",
 ]
