@@ -36,35 +36,46 @@ def _blocks_type(id_type: T.DataType) -> T.StructType:
         T.StructField("data", T.BinaryType())])
 
 
-def _token_blocks(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Ordered documents as blocks whose ``data`` are plain 32-bit ids."""
-    schema = _blocks_type(documents.schema[0].dataType)
+def _tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """Each document's id and ``data``, its token ids as plain 32-bit numbers."""
+    schema = T.StructType([T.StructField("id", documents.schema[0].dataType), T.StructField("data", T.BinaryType())])
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, ids, bounds in tokenize(batch.column(1), tokenizer_path, end_id):
+                data = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+                    None, pa.py_buffer((4 * bounds).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(data)), data.cast(pa.binary())], names=schema.names)
+
+    return documents.mapInArrow(tokens, schema)
+
+
+def _coded_blocks(ordered: DataFrame, frequency) -> DataFrame:
+    """Documents in order as blocks, coded with the shared table ``frequency``."""
+    schema = _blocks_type(ordered.schema[0].dataType)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block = TaskContext.get().partitionId(), 0
-        names, lengths, tokens, size = [], [], [], 0
+        table, part, block = Frequencies(frequency.value), TaskContext.get().partitionId(), 0
+        names, tokens, size = [], [], 0
 
-        def full() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{
-                "part": part, "block": block, "ids": names, "lengths": np.concatenate(lengths).tolist(),
-                "data": np.concatenate(tokens).astype("<u4").tobytes()}], schema=arrow)
+        def full(kind: pa.DataType) -> pa.RecordBatch:
+            data = encode(np.concatenate(tokens), table)
+            return pa.RecordBatch.from_arrays([
+                pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([names], pa.list_(kind)),
+                pa.array([[len(ids) for ids in tokens]], pa.list_(pa.int64())), pa.array([data], pa.binary())], names=schema.names)
 
-        arrow = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("ids", pa.list_(pa.null())),
-                           ("lengths", pa.list_(pa.int64())), ("data", pa.binary())])
         for batch in batches:
-            arrow = arrow.set(2, pa.field("ids", pa.list_(batch.column(0).type)))
-            for row, ids, bounds in tokenize(batch.column(1), tokenizer_path, end_id):
-                names += batch.column(0).slice(row, len(bounds) - 1).to_pylist()
-                lengths.append(np.diff(bounds))
-                tokens.append(ids)
-                size += len(ids)
+            for name, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                names.append(name)
+                tokens.append(np.frombuffer(data.as_buffer(), "<u4").copy())  # so that the batch can go
+                size += len(tokens[-1])
                 if size >= BLOCK_TOKENS:
-                    yield full()
-                    names, lengths, tokens, size, block = [], [], [], 0, block + 1
+                    yield full(batch.column(0).type)
+                    names, tokens, size, block = [], [], 0, block + 1
         if names:
-            yield full()
+            yield full(batch.column(0).type)
 
-    return documents.mapInArrow(blocks, schema)
+    return ordered.mapInArrow(blocks, schema)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +97,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer_path: str, end_id:
     empty text is ``end_id`` alone, other columns are ignored, and an empty table gives an
     archive without blocks.
     """
-    ordered = (documents.select(id_column, text_column)
-               .repartitionByRange(F.col(id_column)).sortWithinPartitions(id_column))
-    plain = staged(_token_blocks(ordered, tokenizer_path, end_id), "archive-tokens")
+    plain = staged(_tokenized(documents.select(id_column, text_column), tokenizer_path, end_id), "archive-tokens")
     counted = (plain.select("data").mapInArrow(_count_tokens, "token long, n long")
                .groupBy("token").agg(F.sum("n").alias("n")).collect())  # at most the vocabulary
     counts = np.zeros(max([0, *(row["token"] + 1 for row in counted)]), np.int64)
@@ -99,15 +108,9 @@ def write_archive(documents: DataFrame, path: str, tokenizer_path: str, end_id:
     spark.createDataFrame([(i, int(f)) for i, f in enumerate(table.frequency) if f],
                           "token int, frequency int").coalesce(1).write.parquet(f"{path}/frequencies")
     shared = spark.sparkContext.broadcast(table.frequency)  # one number for each token
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Frequencies(shared.value)
-        for batch in batches:
-            for i, data in enumerate(batch.column(4)):
-                one = encode(np.frombuffer(data.as_buffer(), "<u4"), table)
-                yield batch.slice(i, 1).set_column(4, "data", pa.array([one], pa.binary()))
-
-    plain.mapInArrow(coded, plain.schema).write.option("compression", "none").parquet(f"{path}/blocks")
+    # Texts are tokenized before they are sorted: a task never holds the sort and the tokenizer's words together.
+    ordered = plain.repartitionByRange("id").sortWithinPartitions("id")
+    _coded_blocks(ordered, shared).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_archive(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
