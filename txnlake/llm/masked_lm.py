@@ -1,18 +1,15 @@
 """Scores documents by masked pseudo-likelihood: how well each word follows from both its sides.
 
-A small network sees the two words before and the two after a masked word, each by its own
-embedding. It predicts the word's class, and then the word by binary choices within the class
-(hierarchical softmax). Words of similar frequency form a class of equal total weight.
-
-The frequencies are exact counts of every word of the corpus, a table that grows with it. Tasks
-hold the most frequent words; the table adds the counts of rare ones in a join, which no rare
-word can skew. Rare words are told apart by four bytes of their hash: each byte has an embedding,
-and is predicted from the context. How much likelier than usual the context makes a word's bytes
-is how much likelier it makes the word.
-
-All documents take part in training. In each pass every task trains a copy of the network on
-its own documents; the mean of the copies, weighted by how often each part was trained, starts
-the next pass.
+A small network sees the two words before and the two after a masked word. It predicts the word's class and
+then the word among those of its class, each with a full softmax. Words of similar frequency form a class,
+and all classes are about equally frequent, so that most words have few rivals.
+
+The frequent words have a *place* of their own in the network; all others share places by their hash. Within a
+shared place a word has its exact share of the corpus. Tasks hold the counts of the words that occur
+most; those of the others come from a table that grows with the corpus, in a join that no rare word can skew.
+
+All documents take part in training. In each pass every task trains a copy of the network on its own
+documents; the mean of the copies, weighted by how often each part was trained, starts the next pass.
 """
 
 from __future__ import annotations
@@ -28,49 +25,56 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.llm.staging import staged
-from txnlake.llm.words import Words, ragged, split
+from txnlake.llm.words import Words, split
 
-#: ``FREQUENT`` words are held by every task, with their weights: 20 MB.
-FREQUENT, CLASSES, HIDDEN = 1 << 16, 64, 32
+#: Words with a place of their own, places that the others share (a power of two), and words whose counts tasks hold.
+FREQUENT, SHARED, COUNTED = 3 << 12, 1 << 12, 1 << 18
+CLASSES, HIDDEN = 128, 16
 #: A copy of the network learns from about so many words, if there are as many.
-COPY_WORDS = 1 << 20
+COPY_WORDS = 1 << 21
 _SIDES = (-2, -1, 1, 2)
-_BATCH = 1 << 12
-_DIGITS = 4  # bytes of a rare word's hash
-_CODES = _DIGITS << 8
-_SMALL = len(_SIDES) * HIDDEN + 1 + CLASSES + CLASSES // HIDDEN  # rows of the layers that all words share
+_REACH = 2
+#: Words of the first update of a copy and of its later ones; between them updates grow by a thirtieth each.
+_FIRST_BATCH, _BATCH = 1 << 8, 1 << 14
 _COLUMNS = [f"w{i}" for i in range(HIDDEN)]
 
 
 @dataclass
 class Network:
-    """What tasks hold: the frequent words' hashes in order, with one more place for all rare words.
+    """What tasks hold.
 
-    Each place has a class and ``within``, the log frequency in that class; for rare words it
-    lacks the word's own log count. ``path[start:start + steps]`` are a place's choices within its class,
-    each a node times two plus the side taken; ``odds`` are the nodes' log odds without a context.
-    ``weights`` are all of the network's, in rows of ``HIDDEN``.
+    ``counted`` are the hashes of the most frequent words in order, with the ``place`` and the ``share`` of
+    each: the logarithm of its part of the place's occurrences. ``shared`` are the places by the last bits of other
+    words' hashes. ``bounds`` are the classes' first places and the end, ``within`` the log frequency of
+    each place in its class and ``classes`` that of each class. ``logs`` is each place's log count.
     """
 
-    frequent: np.ndarray
-    classes: np.ndarray
+    counted: np.ndarray
+    place: np.ndarray
+    share: np.ndarray
+    shared: np.ndarray
+    bounds: np.ndarray
     within: np.ndarray
-    start: np.ndarray
-    steps: np.ndarray
-    path: np.ndarray
-    odds: np.ndarray
+    classes: np.ndarray
+    logs: np.ndarray
     weights: np.ndarray
 
-    def places(self, words: Words) -> np.ndarray:
-        if not len(self.frequent):
-            return np.zeros(len(words.hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.frequent, words.hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == words.hashes, at, len(self.frequent))
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place and share; the share is NaN for words whose counts are elsewhere."""
+        place, share = self.shared[(hashes & np.uint64(len(self.shared) - 1)).astype(np.int64)], np.full(len(hashes), np.nan)
+        if len(self.counted):
+            at = np.minimum(np.searchsorted(self.counted, hashes), len(self.counted) - 1)
+            known = self.counted[at] == hashes
+            place[known], share[known] = self.place[at[known]], self.share[at[known]]
+        return place, share
 
-    @property
-    def nodes(self) -> int:
-        """The first node's row; before it are the embeddings of places, of documents' edges and of codes."""
-        return _SMALL + len(self.frequent) + 2 + _CODES
+    def parts(self) -> dict[str, slice]:
+        """The rows of ``weights`` that hold each part of the network; the last input is a document's edge."""
+        places, at, parts = len(self.within), 0, {}
+        for name, rows in (("inputs", places + 1), ("outputs", places), ("sides", len(_SIDES) * HIDDEN), ("bias", 1),
+                           ("classes", CLASSES), ("class_bias", CLASSES // HIDDEN)):
+            parts[name] = slice(at, at := at + rows)
+        return parts
 
 
 @dataclass
@@ -81,49 +85,6 @@ class MaskedModel:
     counts: DataFrame
 
 
-def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    """Views of the shared layers: each side's matrix, hidden bias, class vectors, class bias."""
-    sides, bias, classes, class_bias = np.split(
-        weights[:_SMALL], np.cumsum([len(_SIDES) * HIDDEN, 1, CLASSES]))
-    return [sides, bias[0], classes, class_bias.reshape(-1)]
-
-
-def _digits(hashes: np.ndarray) -> np.ndarray:
-    """The codes of each hash: one for each of its first bytes."""
-    shifts = np.arange(0, 8 * _DIGITS, 8, dtype=np.uint64)
-    return ((hashes[:, None] >> shifts) & np.uint64(255)).astype(np.int64) + np.arange(0, _CODES, 256)
-
-
-def _code_path(codes: np.ndarray) -> np.ndarray:
-    """The eight choices that lead to each code, as nodes times two plus the side taken."""
-    leaf, levels = (codes & 255 | 256)[..., None], np.arange(8)
-    return ((codes & ~255)[..., None] + (leaf >> levels + 1)) * 2 + (leaf >> levels & 1)
-
-
-def _odds(path: np.ndarray, n: np.ndarray, nodes: int, least: float) -> np.ndarray:
-    """Log odds of each node's second side, from how often each choice was taken."""
-    taken = np.bincount(path, n, 2 * nodes).reshape(-1, 2) + least
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.log(taken[:, 1] / taken[:, 0])
-
-
-def _paths(classes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``start``, ``steps``, ``path`` and ``odds`` of places in order of their class, which occur ``n`` times."""
-    sizes = np.bincount(classes, minlength=CLASSES)
-    depth = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-    own = depth[classes]
-    leaf = (1 << own) + np.arange(len(classes)) - (np.cumsum(sizes) - sizes)[classes]
-    place = np.repeat(np.arange(len(classes)), own)
-    level = ragged(np.zeros(len(own), np.int64), own)
-    path = ((np.cumsum(1 << depth) - (1 << depth))[classes][place] + (leaf[place] >> level + 1)) * 2 + (leaf[place] >> level & 1)
-    odds = _odds(path, n[place], int((1 << depth).sum()), 0)
-    real = np.isfinite(odds)  # the others have a side without words: no choice
-    chosen = real[path >> 1]
-    path = (np.cumsum(real) - 1)[path[chosen] >> 1] * 2 + (path[chosen] & 1)
-    steps = np.bincount(place[chosen], minlength=len(classes))
-    return np.cumsum(steps) - steps, steps, path, odds[real]
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in split(batch.column(0), fold_case=True):
@@ -131,145 +92,148 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
-def _contexts(words: Words) -> np.ndarray:
-    """The words around each word by side; beyond a document's edges, the number of words."""
-    at = np.arange(len(words.hashes))
-    around = np.full((len(at), len(_SIDES)), len(at))
-    first, end = np.repeat(words.first[:-1], words.counts), np.repeat(words.first[1:], words.counts)
-    for column, side in zip(around.T, _SIDES):
-        inside = (at + side >= first) & (at + side < end)
-        column[inside] = at[inside] + side
-    return around
-
-
-class _Batch:
-    """What the network predicts for some words of a slice."""
-
-    def __init__(self, network: Network, weights: np.ndarray, hashes: np.ndarray, places: np.ndarray, around: np.ndarray, own: slice):
-        rare, edge = len(network.frequent), len(network.frequent) + 1
-        # The words that these see, and last the edge. A rare word's codes add to its embedding.
-        near = slice(max(own.start + _SIDES[0], 0), min(own.stop + _SIDES[-1], len(places)))
-        inputs = np.append(places[near], edge)
-        self.around = np.where(around[own] == len(places), len(inputs) - 1, around[own] - near.start)
-        self.unknown = np.flatnonzero(inputs == rare)
-        codes = _digits(hashes[near][self.unknown]) + _SMALL + edge + 1
-        self.rows = np.concatenate([inputs + _SMALL, codes.reshape(-1)])
-        values = weights[inputs + _SMALL]
-        values[self.unknown] += weights[codes].sum(axis=1)
-        self.values = values[self.around].reshape(-1, len(_SIDES) * HIDDEN)
-        sides, bias, classes, class_bias = _layers(weights)
-        self.hidden = np.maximum(self.values @ sides + bias, 0)
-        scores = self.hidden @ classes.T + class_bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        self.scores, self.classes = scores, network.classes[places[own]]
-        # The choices within the class, and those of rare words' codes.
-        places = places[own]
-        steps, unknown = network.steps[places], np.flatnonzero(places == rare)
-        codes = _code_path(_digits(hashes[own][unknown])).reshape(-1)
-        path = np.concatenate([codes, network.path[ragged(network.start[places], steps)]])
-        self.word = np.concatenate([np.repeat(unknown, 8 * _DIGITS), np.repeat(np.arange(len(places)), steps)])
-        self.side, self.node = path & 1, (path >> 1) + network.nodes
-        self.vectors, self.seen = weights[self.node], self.hidden[self.word]
-        self.odds = network.odds[path >> 1]
-        self.margin = np.clip(self.odds + np.einsum("ij,ij->i", self.vectors, self.seen), -30, 30)
-
-    def logs(self) -> np.ndarray:
-        """Log-probability of each word's class, and how much the context changes that of the word in it."""
-        sign = 1 - 2 * self.side
-        gain = np.log1p(np.exp(sign * self.odds)) - np.log1p(np.exp(sign * self.margin))
-        return self.scores[np.arange(len(self.classes)), self.classes] + np.bincount(self.word, gain, len(self.classes))
-
-    def slopes(self, weights: np.ndarray) -> list[tuple]:
-        """Rows of ``weights`` and the slopes of the negative log-likelihood by them."""
-        sides, _, classes, _ = _layers(weights)
-        error = np.exp(self.scores)
-        error[np.arange(len(error)), self.classes] -= 1
-        wrong = (1 / (1 + np.exp(-self.margin)) - self.side).astype(np.float32)[:, None]
-        back = error @ classes
-        back += _summed(self.word, wrong * self.vectors, len(back))
-        back *= self.hidden > 0
-        small = np.concatenate([self.values.T @ back, back.sum(axis=0)[None], error.T @ self.hidden,
-                                error.sum(axis=0).reshape(-1, HIDDEN)])
-        seen = (back @ sides.T).reshape(-1, len(_SIDES), HIDDEN)
-        inputs = np.zeros((len(self.rows) - _DIGITS * len(self.unknown), HIDDEN), np.float32)
-        for side in range(len(_SIDES)):  # each word is at a side of one other at most, only the edge of more
-            inputs[self.around[:, side]] += seen[:, side]
-        inputs[-1] = seen[self.around == len(inputs) - 1].sum(axis=0)
-        inputs = np.concatenate([inputs, np.repeat(inputs[self.unknown], _DIGITS, axis=0)])
-        result = [(slice(_SMALL), small)]
-        for rows, values in ((self.rows, inputs), (self.node, wrong * self.seen)):
-            number = np.zeros(len(weights), np.int32)
-            number[rows] = 1
-            found = np.flatnonzero(number)
-            number[found] = np.arange(len(found))
-            result.append((found, _summed(number[rows], values, len(found))))
-        return result
-
-
-def _summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the values of each row up to ``size``."""
-    rows, sums = rows.astype(np.int64), np.empty((size, HIDDEN), np.float32)
-    for to, column in zip(sums.T, values.T.astype(float, order="C")):
-        to[:] = np.bincount(rows, column, size)
-    return sums
+def _with_edges(words: Words, places: np.ndarray, edge: int) -> np.ndarray:
+    """The places of a slice's words with as many edges around each document as the network can see."""
+    stream = np.full(len(places) + _REACH * (len(words.counts) + 1), edge)
+    stream[np.arange(len(places)) + _REACH * (words.documents + 1)] = places
+    return stream
+
+
+class _Run:
+    """The network at work on streams of places, and in training if it has a ``rate``."""
+
+    def __init__(self, network: Network, rate: float | None = None):
+        self.network, self.rate = network, rate
+        self.weights = network.weights if rate is None else network.weights.copy()
+        self.parts = network.parts()
+        view = lambda name: self.weights[self.parts[name]]
+        self.inputs, self.outputs, self.bias, self.classes = map(view, ("inputs", "outputs", "bias", "classes"))
+        self.sides = view("sides").reshape(HIDDEN, -1)  # a matrix for each side, next to each other
+        self.class_bias = view("class_bias").reshape(-1)
+        self.class_of = np.repeat(np.arange(CLASSES), np.diff(network.bounds))
+        if rate is not None:
+            self.squares, self.seen = np.full(self.weights.shape, 0.01, np.float32), np.zeros(len(self.weights), np.int64)
+
+    def _learn(self, name: str, slope: np.ndarray, rows=slice(None)) -> None:
+        """One AdaGrad step for some rows of a part."""
+        part, slope = self.parts[name], slope.reshape(-1, HIDDEN)
+        squares = self.squares[part]
+        total = squares[rows] + slope * slope
+        squares[rows] = total
+        self.weights[part][rows] -= self.rate * slope / np.sqrt(total)
+        self.seen[part][rows] += 1
+
+    def logs(self, stream: np.ndarray) -> np.ndarray:
+        """Log-probability of each place that is no edge; ``stream`` starts and ends with places that are only seen."""
+        size, edge = len(stream) - 2 * _REACH, len(self.network.within)
+        spans = [slice(_REACH + side, _REACH + side + size) for side in _SIDES]
+        columns = [slice(i * HIDDEN, (i + 1) * HIDDEN) for i in range(len(_SIDES))]
+        values = self.inputs[stream]
+        sent = values @ self.sides
+        own = stream[_REACH:_REACH + size]
+        real = own != edge
+        hidden = np.maximum(sum(sent[span, column] for span, column in zip(spans, columns)) + self.bias, 0)[real]
+        place = own[real]
+        kind, each = self.class_of[place], np.arange(len(place))
+        chances, logs = _softmax(hidden @ self.classes.T + (self.class_bias + self.network.classes), kind)
+        if self.rate is not None:
+            chances[each, kind] -= 1
+            back = chances @ self.classes
+            self._learn("classes", chances.T @ hidden)
+            self._learn("class_bias", chances.sum(axis=0))
+        order = np.argsort(kind, kind="stable")
+        ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.network.bounds) > 1)):
+            rows, members = order[ends[c]:ends[c + 1]], slice(self.network.bounds[c], self.network.bounds[c + 1])
+            seen, outputs, chosen = hidden[rows], self.outputs[members], place[rows] - members.start
+            chances, gain = _softmax(seen @ outputs.T + self.network.within[members], chosen)
+            logs[rows] += gain
+            if self.rate is not None:
+                chances[np.arange(len(rows)), chosen] -= 1
+                back[rows] += chances @ outputs
+                self._learn("outputs", chances.T @ seen, members)
+        if self.rate is not None and len(place):
+            passed = np.zeros((size, HIDDEN), np.float32)
+            passed[real] = back * (hidden > 0)
+            slopes = np.zeros_like(sent)
+            for span, column in zip(spans, columns):
+                slopes[span, column] = passed
+            order = np.argsort(stream, kind="stable")
+            found, first = np.unique(stream[order], return_index=True)
+            by_input = np.add.reduceat((slopes @ self.sides.T)[order], first)
+            self._learn("sides", values.T @ slopes)
+            self._learn("bias", passed.sum(axis=0))
+            self._learn("inputs", by_input, found)
+        return logs
+
+
+def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All probabilities, and the logarithm of the chosen one, by row; uses up ``scores``."""
+    scores -= scores.max(axis=1, keepdims=True)
+    log = scores[np.arange(len(scores)), chosen]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1)
+    scores /= total[:, None]
+    return scores, log - np.log(total)
 
 
 def _trained(shared, rate: float):
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
-        weights, squares = network.weights.copy(), np.full(network.weights.shape, 0.01, np.float32)
-        seen = np.zeros(len(weights), np.int64)
+        run, size, edge = _Run(network, rate), float(_FIRST_BATCH), len(network.within)
+        rest = np.full(_REACH, edge)
         for batch in batches:
             for words in split(batch.column(0), fold_case=True):
-                places, around = network.places(words), _contexts(words)
-                for at in range(0, len(places), _BATCH):
-                    part = _Batch(network, weights, words.hashes, places, around, slice(at, at + _BATCH))
-                    for rows, slope in part.slopes(weights):  # AdaGrad
-                        total = squares[rows] + slope * slope
-                        squares[rows] = total
-                        weights[rows] -= rate * slope / np.sqrt(total)
-                        seen[rows] += 1
-        rows = np.flatnonzero(seen)
-        for at in range(0, len(rows), _BATCH):
-            own = rows[at:at + _BATCH]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(seen[own]), *map(pa.array, weights[own].T.copy())],
-                                             names=["at", "seen", *_COLUMNS])
+                rest = np.append(rest, _with_edges(words, network.places(words.hashes)[0], edge)[_REACH:])
+                while len(rest) >= int(size) + 2 * _REACH:
+                    run.logs(rest[:int(size) + 2 * _REACH])
+                    rest, size = rest[int(size):], min(size * 31 / 30, _BATCH)
+        run.logs(np.append(rest, np.full(_REACH, edge)))
+        rows = np.flatnonzero(run.seen)
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(run.seen[rows]), *map(pa.array, run.weights[rows].T.copy())],
+                                         names=["at", "seen", *_COLUMNS])
     return trained
 
 
-def train_masked_model(documents: DataFrame, passes: int = 2, rate: float = 0.05, text_column: str = "text") -> MaskedModel:
+def _new_network(counts: DataFrame) -> Network:
+    """A network without training: every word has its frequency."""
+    top = counts.orderBy(F.desc("n"), "word").limit(COUNTED).toArrow()
+    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
+    bucket = (words & np.uint64(SHARED - 1)).astype(np.int64)
+    totals = np.zeros(SHARED)
+    for at, total in counts.groupBy(F.col("word").bitwiseAND(F.lit(SHARED - 1)).alias("at")).agg(F.sum("n")).collect():
+        totals[at] = total
+    own = min(FREQUENT, len(words))
+    totals -= np.bincount(bucket[:own], n[:own], SHARED)
+    often = np.append(n[:own], totals)
+    # Places are numbered by frequency, so that each class is a range of them.
+    order = np.argsort(-often, kind="stable")
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    sizes = np.maximum(often[order], 1e-3)  # a place that nothing has taken yet
+    kinds = np.minimum((np.cumsum(sizes) - sizes) / sizes.sum() * CLASSES, CLASSES - 1).astype(np.int64)
+    of_class = np.bincount(kinds, sizes, CLASSES)
+    place = np.append(number[:own], number[own + bucket[own:]])
+    by_hash = np.argsort(words)
+    network = Network(
+        words[by_hash], place[by_hash], (np.log(n) - np.log(sizes[place]))[by_hash], number[own:],
+        np.searchsorted(kinds, np.arange(CLASSES + 1)), np.log(sizes / of_class[kinds]).astype(np.float32),
+        np.log(np.maximum(of_class, 1e-3) / sizes.sum()).astype(np.float32), np.log(sizes), np.zeros((0, HIDDEN), np.float32))
+    parts, draw = network.parts(), np.random.default_rng(7)
+    weights = np.zeros((parts["class_bias"].stop, HIDDEN), np.float32)
+    for name, spread in (("inputs", 0.1), ("sides", 0.5 / HIDDEN ** 0.5)):
+        weights[parts[name]] = draw.normal(0, spread, weights[parts[name]].shape)
+    return replace(network, weights=weights)
+
+
+def train_masked_model(documents: DataFrame, passes: int = 2, rate: float = 0.1, text_column: str = "text") -> MaskedModel:
     """Word statistics and network of all documents; each pass trains on its own share of them."""
     spark = documents.sparkSession
     texts = documents.select(F.col(text_column).alias("text"))
     counts = staged(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
                     "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    n = np.array([row["n"] for row in top], np.int64)
-    share = (np.cumsum(n) - n) / max(total, 1)
-    # Rare words follow the frequent ones in order, so they belong to the last class.
-    classes = np.append(np.minimum(share * CLASSES, CLASSES - 1).astype(np.int64), CLASSES - 1)
-    totals = np.bincount(classes, np.append(n, total - n.sum()), CLASSES)
-    within = np.log(np.append(n, 1) / np.maximum(totals[classes], 1))
-    frequent = np.array([row["word"] for row in top], np.int64).view(np.uint64)
-    start, steps, path, odds = _paths(classes, np.append(n, total - n.sum()))
-    order = np.argsort(frequent)
-    places = np.append(order, len(order))
-    # How often each code occurs in rare words: in all words, less the frequent ones.
-    byte = lambda i: F.shiftrightunsigned("word", 8 * i).bitwiseAND(F.lit(255)) + 256 * i
-    codes = np.zeros(_CODES)
-    for code, often in (counts.select("n", F.explode(F.array(*map(byte, range(_DIGITS)))).alias("code"))
-                        .groupBy("code").agg(F.sum("n")).collect()):
-        codes[code] = often
-    codes -= np.bincount(_digits(frequent).reshape(-1), np.repeat(n, _DIGITS), _CODES)
-    odds = np.append(_odds(_code_path(np.arange(_CODES)).reshape(-1), np.repeat(codes, 8), _CODES, 1), odds).astype(np.float32)
-    network = Network(frequent[order], classes[places], within[places], start[places], steps[places], path + 2 * _CODES, odds,
-                      np.zeros((0, HIDDEN), np.float32))
-    # Nodes start at zero: without training, words have their frequency.
-    weights = np.zeros((network.nodes + len(odds), HIDDEN), np.float32)
-    weights[:network.nodes] = np.random.default_rng(7).normal(0, 0.1, (network.nodes, HIDDEN))
-    network = replace(network, weights=weights)
+    network = _new_network(counts)
     kinds = ", ".join(["at int, seen long", *(f"{c} float" for c in _COLUMNS)])
     for turn in range(passes):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == turn).coalesce(max(1, total // (passes * COPY_WORDS)))
@@ -284,8 +248,9 @@ def train_masked_model(documents: DataFrame, passes: int = 2, rate: float = 0.05
 def score_likelihood(documents: DataFrame, model: MaskedModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``n_words``, ``log_likelihood`` (summed over all words) and ``per_word`` for each row's id.
 
-    Ordinary text is likelier per word than random words. A null or empty text has no words, the sum
-    0 and a null mean; other columns are ignored.
+    Ordinary text is likelier per word than random words. A word that the model's corpus lacks counts as if it had
+    occurred there once. A null or empty text has no words, the sum 0 and a null mean; rows with repeated
+    or null ids are scored like all others; other columns are ignored.
     """
     schema = T.StructType([
         T.StructField("row", T.LongType()), T.StructField("id", documents.schema[id_column].dataType),
@@ -295,19 +260,19 @@ def score_likelihood(documents: DataFrame, model: MaskedModel, id_column: str =
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, row = shared.value, TaskContext.get().partitionId() << 40
+        run, edge = _Run(network), len(network.within)
         for batch in batches:
             for words in split(batch.column(1), fold_case=True):
-                places, size = network.places(words), len(words.counts)
-                around, logs = _contexts(words), network.within[places]
-                for at in range(0, len(places), _BATCH):
-                    own = slice(at, at + _BATCH)
-                    logs[own] += _Batch(network, network.weights, words.hashes, places, around, own).logs()
-                rare = places == len(network.frequent)
-                bounds = np.append(0, np.cumsum(rare))[words.first]
+                (places, share), size = network.places(words.hashes), len(words.counts)
+                stream, rare = _with_edges(words, places, edge), np.isnan(share)
+                logs = np.concatenate([np.zeros(0), *(run.logs(stream[at:at + _BATCH + 2 * _REACH])
+                                                      for at in range(0, len(stream) - 2 * _REACH, _BATCH))])
+                logs += np.where(rare, -network.logs[places], share)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(size)), batch.column(0).slice(words.row, size), pa.array(words.counts),
                      pa.array(np.bincount(words.documents, logs, size).astype(float)),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words.hashes[rare].view(np.int64)))],
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare))[words.first], pa.int32()),
+                                              pa.array(words.hashes[rare].view(np.int64)))],
                     names=schema.names)
                 row += size
 
