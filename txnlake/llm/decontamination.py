@@ -1,9 +1,9 @@
 """Finds benchmark questions in documents, also when their numbers, names or units were changed.
 
 Text becomes a template: numbers, names and units turn into typed slots, other words stay.
-Windows of template words are joined on their hashes. A window counts only if its slots were
-filled consistently: what mostly stands for a value of the question stands for it here too. Two
-values of the question may have become one. Verbatim copies are found by windows of the plain
+Windows of template words are joined on their hashes. A window counts only if its names and units were
+filled consistently: what mostly stands for one of the question stands for it here too. Two of
+them may have become one. Equal numbers of a question are often chance, so each may have changed by itself. Verbatim copies are found by windows of the plain
 words, whatever these are.
 """
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.llm.staging import staged
 from txnlake.llm.words import Words, mix, split
 
 #: Words that are units where they follow a number.
@@ -40,18 +41,19 @@ BLOCK_WINDOWS = 1 << 22
 
 @dataclass
 class Templates:
-    """A slice's template words: for each its kind (0: literal) and value, and the template's own hash."""
+    """A slice's template words: for each its kind (0: literal) and value, whether a sentence or line starts with it, and the template's hash."""
 
     words: Words
     kinds: np.ndarray
     values: np.ndarray
+    opens: np.ndarray
     template: np.ndarray
 
 
 def _templates(column: pa.Array) -> Iterator[Templates]:
     for words in split(column, _WORDLIKE, fold_case=True):
         data, starts, ends = words.data, words.starts, words.ends
-        kinds = np.zeros(len(starts), np.int8)
+        kinds, opens = np.zeros(len(starts), np.int8), np.zeros(len(starts), bool)
         if len(starts):
             previous = np.append(0, ends[:-1])  # what follows the word before
             after = data[previous]
@@ -69,9 +71,9 @@ def _templates(column: pa.Array) -> Iterator[Templates]:
             values = np.add.reduceat(values, heads)
             first = np.append(0, np.cumsum(~part))[words.first]
             words = Words(words.row, data, words.bounds, starts[heads], ends[heads], first, values)
-            kinds = kinds[heads]
+            kinds, opens = kinds[heads], (opens | (after == ord(")")))[heads]
         template = np.where(kinds > 0, mix(kinds.astype(np.uint64)), words.hashes)
-        yield Templates(words, kinds, words.hashes, template)
+        yield Templates(words, kinds, words.hashes, opens, template)
 
 
 def _windows(texts: Templates, length: int, literals: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,22 +89,27 @@ def _windows(texts: Templates, length: int, literals: float) -> tuple[np.ndarray
             np.arange(enough.sum() + len(at)) < enough.sum())
 
 
-def _matches(lengths: list[int], literals: float, shared=None):
+def _matches(lengths: list[int], longest: int, literals: float, shared=None):
     """Windows with their place and slot values; of documents only those whose hash is ``shared``."""
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in _templates(batch.column(2)):
                 words = texts.words
                 slots = np.append(0, np.cumsum(texts.kinds > 0))
-                filled = texts.values[texts.kinds > 0].view(np.int64)
+                # The last bit tells numbers (0) from names and units.
+                filled = texts.values[texts.kinds > 0].view(np.int64) & ~1 | (texts.kinds[texts.kinds > 0] != _NUMBER)
+                opens = np.append(texts.opens, True)
+                opens[words.first] = True
                 for length in lengths:
                     at, hashes, template = _windows(texts, length, literals)
                     own = np.searchsorted(words.first, at, "right") - 1
                     if shared is None:  # an item shorter than a window is a window as a whole
-                        chosen = np.minimum(words.counts[own], max(lengths)) == length
+                        chosen = np.minimum(words.counts[own], longest) == length
                     else:
                         wanted = shared.value
                         chosen = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+                        if length < longest:  # a few ordinary words are an item only where they stand alone
+                            chosen &= (slots[at + length] > slots[at]) | opens[at] & opens[at + length]
                     at, hashes, own, template = at[chosen], hashes[chosen], own[chosen], template[chosen]
                     rows = pa.array(own + words.row)
                     yield pa.RecordBatch.from_arrays([
@@ -128,7 +135,7 @@ def _stretch(windows: list[dict]) -> tuple[int, int, int]:
     stretches = []
     for w in sorted(windows, key=lambda w: w["at"]):
         pairs = set(zip(w["item_slots"], w["slots"]))
-        if all(usual[item] == document for item, document in pairs):
+        if all(usual[item] == document for item, document in pairs if item & 1):
             if not stretches or w["at"] > stretches[-1][1]:
                 stretches.append([w["at"], 0, set()])
             stretches[-1][1] = w["at"] + w["length"]
@@ -155,7 +162,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, length: int
     """Benchmark items that whole documents hold, verbatim or with other numbers, names or units.
 
     A match is a window of ``length`` words, equal or with other values; of the latter a share of at least
-    ``literals`` must be literal words. An item with fewer words must match as a whole. Letter case and punctuation do not matter. Returns for
+    ``literals`` must be literal words. An item with fewer words must match as a whole and, unless it has a number or name, fill whole
+    sentences or lines. Letter case and punctuation do not matter. Returns for
     each document and item ``n_words`` matched in a row, ``first_word`` (in the document, from 0)
     and ``n_changed`` slot values. Null and empty texts match nothing; a repeated row is reported
     once; other columns are ignored.
@@ -164,9 +172,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, length: int
     slots = "id {}, key long, window long, length int, at long, slot long, slots array<long>"
     kind = lambda table, column: table.schema[column].dataType.simpleString()
     items = (_keyed(benchmark, item_column, item_text_column)
-             .mapInArrow(_matches(list(range(1, length + 1)), literals), slots.format(kind(benchmark, item_column)))
+             .mapInArrow(_matches(list(range(1, length + 1)), length, literals), slots.format(kind(benchmark, item_column)))
              .select(F.col("id").alias("item"), F.col("key").alias("item_key"), "window", "length",
-                     F.col("at").alias("item_at"), F.col("slots").alias("item_slots")).distinct().persist())
+                     F.col("at").alias("item_at"), F.col("slots").alias("item_slots")).distinct())
+    items = staged(items, "benchmark-windows")
     lengths = sorted(row[0] for row in items.select("length").distinct().collect())
     total = items.select("window").distinct().count()
     texts, found = _keyed(documents, id_column, text_column), None
@@ -177,7 +186,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, length: int
         if not len(wanted):
             wanted = np.zeros(1, np.uint64)
         shared = spark.sparkContext.broadcast(wanted)
-        part = texts.mapInArrow(_matches(lengths, literals, shared), slots.format(kind(documents, id_column)))
+        part = texts.mapInArrow(_matches(lengths, length, literals, shared), slots.format(kind(documents, id_column)))
         found = part if found is None else found.union(part)
     # A run has at most as many windows as its item.
     runs = (found.join(items, ["window", "length"])

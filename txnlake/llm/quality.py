@@ -2,11 +2,11 @@
 
 One classifier sees the text's content (its words and their beginnings), the other the page's
 metadata and layout (source, language, length, shares of capitals, digits and marks, and how
-often words repeat). In each round both label the unlabelled documents that they are sure of,
-for the other to learn from. Their scores are then calibrated and weighted on labelled
-documents that neither has seen.
+often words repeat). In each round both label all documents of the corpus that they are sure of,
+for the other to learn from: tasks count in how many good and bad ones each feature occurs. Their scores are then
+calibrated and weighted on labelled documents that neither has seen.
 
-Training uses a bounded number of documents, whatever the corpus holds; scoring covers all.
+Only the number of labelled documents used is bounded.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnlake.llm.staging import staged
 from txnlake.llm.words import Words, hash_words, mix, split
 
 _BUCKETS = 1 << 20
@@ -89,14 +90,33 @@ def _probability(scores: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
 
 
-def _fit(view: _View, rows: np.ndarray, good: np.ndarray, steps: int = 150) -> np.ndarray:
-    """Logistic regression weights, by bucket and last the intercept, of the telling buckets."""
+def _newton(x: np.ndarray, y: np.ndarray, start: list[float]) -> np.ndarray:
+    """Logistic regression on a few columns, drawn to ``start``."""
+    weights, start = np.array(start), np.array(start)
+    for _ in range(25):
+        p = _probability(x @ weights)
+        curvature = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(start))
+        weights = weights + np.linalg.solve(curvature, x.T @ (y - p) - 0.1 * (weights - start))
+    return weights
+
+
+def _fit(view: _View, rows: np.ndarray, good: np.ndarray, hints: np.ndarray, steps: int = 150) -> np.ndarray:
+    """Logistic regression weights by bucket, and last the intercept.
+
+    ``hints`` are weights that the other view's sure documents suggest. They count as much as they help
+    on ``rows``; the telling buckets of these documents are then weighted on top.
+    """
     chosen = np.repeat(rows, view.sizes)
     buckets, own = view.buckets[chosen], np.repeat(np.cumsum(rows) - 1, view.sizes)[chosen]
     y = good[rows].astype(float)
+    hinted = np.bincount(own, hints[buckets], len(y))
+    center, spread = hinted.mean() if len(y) else 0.0, max(hinted.std(), 1e-9) if len(y) else 1.0
+    scale, _ = _newton(np.stack([(hinted - center) / spread, np.ones(len(y))], axis=1), y, [0.0, 0.0])
+    scale = max(scale, 0.0) / spread
+    offset = scale * (hinted - center)
     seen = np.bincount(buckets, minlength=_BUCKETS)
-    expected = seen * y.mean()
-    surprise = (np.bincount(buckets, y[own], _BUCKETS) - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9)
+    expected = seen * y.mean() if len(y) else seen * 0.5
+    surprise = (np.bincount(buckets, y[own], _BUCKETS) - expected) ** 2 / np.maximum(expected * (1 - y.mean() if len(y) else 0.5), 1e-9)
     telling = np.flatnonzero(surprise > 12)  # about one bucket in 2000 gets there by chance
     number = np.full(_BUCKETS, -1)
     number[telling] = np.arange(len(telling))
@@ -104,40 +124,16 @@ def _fit(view: _View, rows: np.ndarray, good: np.ndarray, steps: int = 150) -> n
     features, own = features[features >= 0], own[features >= 0]
     weights, slopes = np.zeros(len(telling) + 1), np.full(len(telling) + 1, 1e-3)
     for _ in range(steps):  # AdaGrad on all rows
-        margin = np.bincount(own, weights[features], len(y)) + weights[-1]
+        margin = offset + np.bincount(own, weights[features], len(y)) + weights[-1]
         error = _probability(margin) - y
         slope = np.append(np.bincount(features, error[own], len(telling)), error.sum()) + 0.1 * weights
         slopes += slope ** 2
         weights -= 0.5 * slope / np.sqrt(slopes)
-    result = np.zeros(_BUCKETS + 1)
-    result[np.append(telling, _BUCKETS)] = weights
+    result = np.append(scale * hints, -scale * center)
+    result[np.append(telling, _BUCKETS)] += weights
     return result
 
 
-def _co_train(labels: np.ndarray, content: _View, layout: _View, rounds: int, sure: float) -> list[np.ndarray]:
-    """Weights of both views, and the weights of their scores in the combined score."""
-    known = labels >= 0
-    held = known & (np.arange(len(labels)) % 5 == 0)
-    views, learned = (content, layout), []
-    taught = [(known & ~held, labels == 1) for _ in views]
-    for turn in range(rounds + 1):
-        learned = [_fit(view, *own) for view, own in zip(views, taught)]
-        if turn == rounds:
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = _probability(views[teacher].scores(learned[teacher]))
-            certain = ~known & ((p >= sure) | (p <= 1 - sure))
-            taught[pupil] = (known & ~held | certain, np.where(known, labels == 1, p >= 0.5))
-    x = np.stack([*(view.scores(w)[held] for view, w in zip(views, learned)), np.ones(held.sum())], axis=1)
-    x[:, :2] = np.clip(x[:, :2], -30, 30)
-    y, mixing = (labels[held] == 1).astype(float), np.array([0.5, 0.5, 0.0])
-    for _ in range(25):  # Newton's method on three weights
-        p = _probability(x @ mixing)
-        curvature = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3)
-        mixing = mixing + np.linalg.solve(curvature, x.T @ (y - p) - 0.1 * (mixing - [0.5, 0.5, 0]))
-    return [*learned, mixing]
-
-
 @dataclass
 class QualityModel:
     """Bucket weights of both views (last: intercept), and how their scores combine."""
@@ -147,51 +143,108 @@ class QualityModel:
     mixing: np.ndarray
 
 
-def train_quality_model(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
-                        max_unlabelled: int = 10_000, rounds: int = 2, sure: float = 0.98) -> QualityModel:
+def _view_scores(model: QualityModel, words: Words, source: list, lang: list) -> tuple:
+    """Both views' scores of a slice's documents, and the distinct buckets (document times ``_BUCKETS`` plus bucket) of the first."""
+    rows, buckets = _content(words)
+    telling = model.content[buckets] != 0
+    keys = np.unique(rows[telling] * _BUCKETS + buckets[telling])
+    layout = _layout(words, source, lang)
+    return (np.bincount(keys // _BUCKETS, model.content[keys % _BUCKETS], len(words.counts)) + model.content[-1],
+            model.layout[layout].sum(axis=1) + model.layout[-1], rows, buckets, layout)
+
+
+def _sure_documents(shared, sure: float):
+    """For each view, in how many documents that the other view is sure of each bucket occurs, by what that view says."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, counts = shared.value, np.zeros((2, 2, _BUCKETS + 1), np.int64)  # view, good, bucket; last all documents
+        for batch in batches:
+            source, lang = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            for words in split(batch.column(0), _WORDLIKE, fold_case=True):
+                own = slice(words.row, words.row + len(words.counts))
+                content, layout, rows, buckets, properties = _view_scores(model, words, source[own], lang[own])
+                for view, score in ((0, layout), (1, content)):
+                    p = _probability(score)
+                    for good, certain in ((0, p <= 1 - sure), (1, p >= sure)):
+                        counts[view, good, -1] += certain.sum()
+                        if view:
+                            found = properties[certain].ravel()
+                        else:
+                            chosen = certain[rows]
+                            found = np.unique(rows[chosen] * _BUCKETS + buckets[chosen]) % _BUCKETS
+                        np.add.at(counts[view, good], found, 1)
+        for view in range(2):
+            found = np.flatnonzero(counts[view].sum(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), view, np.int32)), pa.array(found.astype(np.int32)),
+                                              *map(pa.array, counts[view][:, found])], names=["view", "bucket", "bad", "good"])
+    return counted
+
+
+def _hints(counts: pa.Table, view: int) -> np.ndarray:
+    """How much more often each bucket occurs in good than in bad documents, as a logarithm; 0 for rare buckets."""
+    own = counts.filter(pa.array(counts["view"].to_numpy() == view))
+    bad, good = np.zeros(_BUCKETS + 1), np.zeros(_BUCKETS + 1)
+    bad[own["bucket"].to_numpy()], good[own["bucket"].to_numpy()] = own["bad"].to_numpy(), own["good"].to_numpy()
+    if not bad[-1] or not good[-1]:
+        return np.zeros(_BUCKETS)
+    odds = np.log((good[:-1] + 1) / (good[-1] + 2)) - np.log((bad[:-1] + 1) / (bad[-1] + 2))
+    return np.where(good[:-1] + bad[:-1] >= 5, odds, 0)
+
+
+def train_quality_model(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, rounds: int = 2,
+                        sure: float = 0.98) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality, toxic); good is quality 1 and not toxic.
 
-    At most ``max_labelled`` labelled and ``max_unlabelled`` other documents are used, chosen by
-    the hash of their id. Labels without a quality or toxic value are left out. Without any
-    usable label every document scores one half.
+    At most ``max_labelled`` labelled documents are used, chosen by the hash of their id. In each round both views
+    score all documents of the corpus, and each learns from every one that the other is sure of. Labels
+    without a quality or toxic value are left out. Without any usable label every document scores one half.
     """
     spark = documents.sparkSession
     spread = F.xxhash64("doc_id")
-    usable = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL").select(
-        "doc_id", F.expr("int(quality = 1 AND toxic = 0)").alias("label"))
-    others = (documents.where("doc_id IS NOT NULL").select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-              .select("doc_id", F.lit(-1).alias("label")))
-    sample = (usable.orderBy(spread, "label").limit(max_labelled)
-              .union(others.orderBy(spread).limit(max_unlabelled)))
-    # The sample's size is bounded by the two limits, and so is what one task trains on.
-    schema = "content array<double>, layout array<double>, mixing array<double>"
-
-    def train(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place").combine_chunks()  # the same folds in every run
-        views = []
-        for name in ("content", "layout"):
-            lists = table[name].combine_chunks()
-            views.append(_View(lists.flatten().to_numpy(), lists.value_lengths().to_numpy()))
-        return pa.table([[w] for w in _co_train(table["label"].to_numpy(), *views, rounds, sure)],
-                        names=["content", "layout", "mixing"])
-
-    model = (documents.select("doc_id", "text", "source", "lang").join(F.broadcast(sample), "doc_id")
-             .select("text", "source", "lang", "label", spread.alias("place"))
-             .mapInArrow(_features, "label int, place long, content array<long>, layout array<long>")
-             .groupBy(F.lit("sample")).applyInArrow(train, schema).first())
+    sample = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL")
+              .select("doc_id", F.expr("int(quality = 1 AND toxic = 0)").alias("label")).orderBy(spread, "label").limit(max_labelled))
+    known = staged(documents.select("doc_id", "text", "source", "lang").join(F.broadcast(sample), "doc_id")  # bounded by max_labelled
+                   .select("text", "source", "lang", "label", spread.alias("place"))
+                   .mapInArrow(_features, "label int, place long, content array<long>, layout array<long>"), "labelled-documents")
+    weights = "content array<double>, layout array<double>, mixing array<double>"
+
+    def fitted(hints) -> QualityModel | None:
+        def train(table: pa.Table) -> pa.Table:
+            table = table.sort_by("place").combine_chunks()  # the same folds in every run
+            views = []
+            for name in ("content", "layout"):
+                lists = table[name].combine_chunks()
+                views.append(_View(lists.flatten().to_numpy(), lists.value_lengths().to_numpy()))
+            good = table["label"].to_numpy() == 1
+            held = np.arange(len(good)) % 5 == 0
+            learned = [_fit(view, ~held, good, own) for view, own in zip(views, hints.value)]
+            # The views' scores are calibrated together on documents that neither has learned from.
+            x = np.stack([*(np.clip(view.scores(w)[held], -30, 30) for view, w in zip(views, learned)), np.ones(held.sum())], axis=1)
+            mixing = _newton(x, good[held].astype(float), [0.5, 0.5, 0.0])
+            return pa.table([[w] for w in (*learned, mixing)], names=["content", "layout", "mixing"])
+
+        row = known.groupBy(F.lit("sample")).applyInArrow(train, weights).first()
+        return row and QualityModel(*(np.array(w) for w in row))
+
+    model = fitted(spark.sparkContext.broadcast([np.zeros(_BUCKETS)] * 2))
     if model is None:
         return QualityModel(np.zeros(_BUCKETS + 1), np.zeros(_BUCKETS + 1), np.zeros(3))
-    return QualityModel(*(np.array(w) for w in model))
+    for _ in range(rounds):
+        shared = spark.sparkContext.broadcast(model)
+        counts = (documents.select("text", "source", "lang")
+                  .mapInArrow(_sure_documents(shared, sure), "view int, bucket int, bad long, good long")
+                  .groupBy("view", "bucket").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())  # at most all buckets
+        model = fitted(spark.sparkContext.broadcast([_hints(counts, view) for view in range(2)]))
+    return model
 
 
-def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5, prefix: str = "") -> DataFrame:
     """``documents`` with ``content_score``, ``layout_score``, ``quality`` (probability) and ``keep``.
 
-    All columns are kept; columns of the four names are replaced. A null text scores as an
+    All columns are kept; columns of the four names are replaced, unless these get a ``prefix``. A null text scores as an
     empty one, a null source or language as a value of its own.
     """
-    added = T.StructType([T.StructField(n, T.DoubleType()) for n in ("content_score", "layout_score", "quality")]
-                         + [T.StructField("keep", T.BooleanType())])
+    added = T.StructType([T.StructField(prefix + n, T.DoubleType()) for n in ("content_score", "layout_score", "quality")]
+                         + [T.StructField(prefix + "keep", T.BooleanType())])
     columns = [f for f in documents.schema if f.name not in added.names]
     shared = documents.sparkSession.sparkContext.broadcast(model)  # 16 MB
 
@@ -202,12 +255,8 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
             content, layout = np.zeros(len(batch)), np.zeros(len(batch))
             for words in split(batch["text"], _WORDLIKE, fold_case=True):
                 own = slice(words.row, words.row + len(words.counts))
-                rows, buckets = _content(words)
-                telling = model.content[buckets] != 0
-                keys = np.unique(rows[telling] * _BUCKETS + buckets[telling])
-                content[own] = np.bincount(keys // _BUCKETS, model.content[keys % _BUCKETS], len(words.counts))
-                layout[own] = model.layout[_layout(words, source[own], lang[own])].sum(axis=1)
-            content, layout = (np.clip(s + w[-1], -30, 30) for s, w in ((content, model.content), (layout, model.layout)))
+                content[own], layout[own], *_ = _view_scores(model, words, source[own], lang[own])
+            content, layout = np.clip(content, -30, 30), np.clip(layout, -30, 30)
             quality = _probability(np.stack([content, layout, np.ones(len(batch))], axis=1) @ model.mixing)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(c) for c in (content, layout, quality, quality >= threshold))],

@@ -126,11 +126,6 @@ def _frequencies(shared):
     return frequencies
 
 
-def _rounded(scores: np.ndarray) -> np.ndarray:
-    """Scores in steps of 1/1024, so that equal documents tie in whatever order their sums were formed."""
-    return (np.rint(scores * 1024) / 1024).astype(np.float32)
-
-
 class _Shard:
     """A shard's postings of the queries' words, with their BM25 scores."""
 
@@ -145,6 +140,7 @@ class _Shard:
         at = np.where(vocabulary[np.minimum(at, len(vocabulary) - 1)] == terms, at, -1)
         term = np.repeat(at, np.diff(starts.astype(np.int64)))
         term, documents, counts = term[term >= 0], documents[term >= 0], counts[term >= 0]
+        self.wanted = np.zeros(len(vocabulary), bool)
         scores = idf[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[documents] / mean))
         row = frequent[term]
         self.dense = np.zeros((int(frequent.max(initial=-1)) + 1, self.size), np.float32)
@@ -153,6 +149,19 @@ class _Shard:
         rare = row < 0
         self.documents, self.scores = documents[rare], scores[rare].astype(np.float32)
         self.starts = np.searchsorted(term[rare], np.arange(len(vocabulary) + 1))
+        # The same postings by document, in full precision and always in the order of the words.
+        order = np.argsort(documents, kind="stable")
+        self.own_terms, self.own_scores = term[order], scores[order]
+        self.own_starts = np.searchsorted(documents[order], np.arange(self.size + 1))
+
+    def exact(self, terms: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """The full scores of some documents for a query. Equal documents have equal scores, in any shard."""
+        starts, sizes = self.own_starts[documents], self.own_starts[documents + 1] - self.own_starts[documents]
+        at = ragged(starts, sizes)
+        self.wanted[terms] = True
+        chosen = self.wanted[self.own_terms[at]]
+        self.wanted[terms] = False
+        return np.bincount(np.repeat(np.arange(len(documents)), sizes)[chosen], self.own_scores[at[chosen]], len(documents))
 
     def search(self, queries: list[np.ndarray], frequent: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best documents (or fewer, then -inf) of each query, and their scores."""
@@ -168,32 +177,44 @@ class _Shard:
         totals[:, self.real:] = -np.inf
         k = min(k, self.real)
 
-        def top(names: np.ndarray, scores: np.ndarray) -> np.ndarray:
-            """Columns of each row's k best; of equal scores the smaller id's."""
-            key = (scores.view(np.int32).astype(np.int64) << 32) - self.ranks[names]
-            return np.argpartition(-key, k - 1, axis=1)[:, :k]
-
         # The full scores of the documents with the best rare words give a first k-th best.
         best = np.argpartition(-totals, k - 1, axis=1)[:, :k]
         scores = np.take_along_axis(totals, best, 1) + np.einsum("qt,tqk->qk", weights, self.dense[:, best])
-        scores = _rounded(scores)
         bounds = totals.reshape(len(queries), -1, _BLOCK).max(axis=2) + weights @ self.most
-        bounds = bounds * np.float32(1.0001) + np.float32(1 / 1024)  # both sides of a comparison are rounded
-        needed = bounds >= scores.min(axis=1)[:, None]
+        # Sums of n numbers in single precision are off by n roundings at most; what comes so near is a candidate.
+        slack = np.float32(1) - np.array([len(terms) + 2 for terms in queries], np.float32) * np.float32(2 ** -22)
+        least = lambda rows: np.maximum(scores[rows].min(axis=1), 0) * slack[rows]
+        needed = bounds >= least(slice(None))[:, None]
+        candidates = []
         for block in np.argsort(-needed.sum(axis=0)).tolist():
-            asked = np.flatnonzero(needed[:, block] & (bounds[:, block] >= scores.min(axis=1)))
+            asked = np.flatnonzero(needed[:, block] & (bounds[:, block] >= least(slice(None))))
             if not len(asked):
                 continue
             own = slice(block * _BLOCK, (block + 1) * _BLOCK)
-            full = _rounded(totals[asked, own] + weights[asked] @ self.dense[:, own])
+            full = totals[asked, own] + weights[asked] @ self.dense[:, own]
+            row, column = np.nonzero((full >= least(asked)[:, None]) & (full > 0))
+            candidates.append((asked[row], column + own.start, full[row, column]))
             names = np.broadcast_to(np.arange(own.start, own.stop), full.shape)
             full = np.where((names[:, :, None] == best[asked][:, None, :]).any(axis=2), -np.inf, full)
-            better = np.flatnonzero(full.max(axis=1) >= scores[asked].min(axis=1))
+            better = np.flatnonzero(full.max(axis=1) > scores[asked].min(axis=1))
             rows = asked[better]
             names = np.concatenate([best[rows], names[better]], axis=1)
             full = np.concatenate([scores[rows], full[better]], axis=1)
-            chosen = top(names, full)
+            chosen = np.argpartition(-full, k - 1, axis=1)[:, :k]
             best[rows], scores[rows] = np.take_along_axis(names, chosen, 1), np.take_along_axis(full, chosen, 1)
+        best, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+        if candidates:
+            query, document, near = (np.concatenate(column) for column in zip(*candidates))
+            order = np.argsort(query, kind="stable")
+            ends = np.searchsorted(query[order], np.arange(len(queries) + 1))
+            for i in np.flatnonzero(np.diff(ends)).tolist():
+                own = order[ends[i]:ends[i + 1]]
+                if len(own) > k:  # the threshold has risen since the first were found
+                    own = own[near[own] >= np.partition(near[own], -k)[-k] * slack[i]]
+                found = document[own]
+                exact = self.exact(queries[i], found)
+                chosen = np.lexsort((self.ranks[found], -exact))[:k]
+                best[i, :len(chosen)], scores[i, :len(chosen)] = found[chosen], exact[chosen]
         return best, scores
 
 
@@ -214,7 +235,7 @@ def _searched(shared, k: int):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([at], pa.int32()), pa.array([query.astype("<i4").tobytes()]),
                          pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
-                         pa.array([scores.reshape(-1)[found].astype("<f4").tobytes()])],
+                         pa.array([scores.reshape(-1)[found].astype("<f8").tobytes()])],
                         names=["batch", "queries", "ids", "scores"])
     return searched
 
@@ -225,7 +246,7 @@ def _merged(k: int):
         best: dict[int, pa.Table] = {}
         for batch in batches:
             for at, queries, ids, scores in zip(*(batch.column(i) for i in range(4))):
-                more = pa.table({"query": _numbers(queries, "<i4"), "id": ids.values, "score": _numbers(scores, "<f4")})
+                more = pa.table({"query": _numbers(queries, "<i4"), "id": ids.values, "score": _numbers(scores, "<f8")})
                 table = pa.concat_tables([best[at.as_py()].drop_columns("rank"), more]) if at.as_py() in best else more
                 table = table.sort_by([("query", "ascending"), ("score", "descending"), ("id", "ascending")])
                 query = table["query"].to_numpy()
@@ -233,7 +254,7 @@ def _merged(k: int):
                 table = table.append_column("rank", pa.array(rank, pa.int32()))
                 best[at.as_py()] = table.filter(pa.array(rank <= k))
         for table in best.values():
-            yield from table.set_column(2, "score", table["score"].cast(pa.float64())).combine_chunks().to_batches()
+            yield from table.combine_chunks().to_batches()
     return merged
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -81,6 +82,22 @@ def _random_parts(string: str, vocabulary_path: str, max_ratio: float) -> Iterat
             yield start, end
 
 
+def _outside(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch touches none of ``spans``, which are in order of their starts."""
+    starts, ends = [], []
+    for start, end in spans:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def outside(a: int, b: int) -> bool:
+        after = bisect_right(ends, a)
+        return after == len(ends) or starts[after] >= b
+    return outside
+
+
 def find_secrets(text: str, vocabulary_path: str, max_ratio: float = 2.0) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points) of each secret, by start and then by kind.
 
@@ -93,10 +110,9 @@ def find_secrets(text: str, vocabulary_path: str, max_ratio: float = 2.0) -> lis
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    taken = sorted(span[1:] for span in found)
+    free = _outside(sorted(span[1:] for span in found))
     for m in _STRING.finditer(text):
         string, at = m.group(), m.start()
-        free = lambda a, b: not any(start < b and end > a for start, end in taken)
         if free(*m.span()) and _is_random(string, vocabulary_path, max_ratio):
             found.append(("random", *m.span()))
         elif not string.isalnum() and not _KNOWN.fullmatch(string):
