@@ -135,7 +135,7 @@ class _Run:
         hidden = np.maximum(sum(sent[span, column] for span, column in zip(spans, columns)) + self.bias, 0)[real]
         place = own[real]
         kind, each = self.class_of[place], np.arange(len(place))
-        chances, logs = _softmax(hidden @ self.classes.T + (self.class_bias + self.network.classes), kind)
+        chances, logs = _softmax(hidden, self.classes, self.class_bias + self.network.classes, kind, self.rate is not None)
         if self.rate is not None:
             chances[each, kind] -= 1
             back = chances @ self.classes
@@ -146,7 +146,7 @@ class _Run:
         for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.network.bounds) > 1)):
             rows, members = order[ends[c]:ends[c + 1]], slice(self.network.bounds[c], self.network.bounds[c + 1])
             seen, outputs, chosen = hidden[rows], self.outputs[members], place[rows] - members.start
-            chances, gain = _softmax(seen @ outputs.T + self.network.within[members], chosen)
+            chances, gain = _softmax(seen, outputs, self.network.within[members], chosen, self.rate is not None)
             logs[rows] += gain
             if self.rate is not None:
                 chances[np.arange(len(rows)), chosen] -= 1
@@ -159,7 +159,8 @@ class _Run:
             for span, column in zip(spans, columns):
                 slopes[span, column] = passed
             order = np.argsort(stream, kind="stable")
-            found, first = np.unique(stream[order], return_index=True)
+            first = np.flatnonzero(np.diff(stream[order], prepend=-1))
+            found = stream[order[first]]
             by_input = np.add.reduceat((slopes @ self.sides.T)[order], first)
             self._learn("sides", values.T @ slopes)
             self._learn("bias", passed.sum(axis=0))
@@ -167,13 +168,22 @@ class _Run:
         return logs
 
 
-def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All probabilities, and the logarithm of the chosen one, by row; uses up ``scores``."""
-    scores -= scores.max(axis=1, keepdims=True)
-    log = scores[np.arange(len(scores)), chosen]
-    np.exp(scores, out=scores)
-    total = scores.sum(axis=1)
-    scores /= total[:, None]
+def _softmax(seen: np.ndarray, outputs: np.ndarray, bias: np.ndarray, chosen: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each output if ``every`` one is wanted, and the logarithm of the chosen one, by row."""
+    scores, rows = seen @ outputs.T, np.arange(len(seen))
+    scores += bias
+    log = scores[rows, chosen]
+    with np.errstate(over="ignore"):
+        np.exp(scores, out=scores)
+        total = scores @ np.ones(len(outputs), np.float32)
+    if not (np.isfinite(total).all() and (total > 1e-30).all()):  # too large or small for single precision
+        scores = seen @ outputs.T + bias
+        highest = scores.max(axis=1)
+        log = scores[rows, chosen] - highest
+        np.exp(scores - highest[:, None], out=scores)
+        total = scores.sum(axis=1)
+    if every:
+        scores /= total[:, None]
     return scores, log - np.log(total)
 
 

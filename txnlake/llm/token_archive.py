@@ -37,15 +37,18 @@ def _blocks_type(id_type: T.DataType) -> T.StructType:
 
 
 def _tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Each document's id and ``data``, its token ids as plain 32-bit numbers."""
-    schema = T.StructType([T.StructField("id", documents.schema[0].dataType), T.StructField("data", T.BinaryType())])
+    """Each document's id and ``data``, its token ids as plain numbers of ``width`` bytes: two where all fit, else four."""
+    schema = T.StructType([T.StructField("id", documents.schema[0].dataType), T.StructField("width", T.IntegerType()),
+                           T.StructField("data", T.BinaryType())])
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, ids, bounds in tokenize(batch.column(1), tokenizer_path, end_id):
+                width = 2 if ids.max(initial=0) < 1 << 16 else 4
                 data = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
-                    None, pa.py_buffer((4 * bounds).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(data)), data.cast(pa.binary())], names=schema.names)
+                    None, pa.py_buffer((width * bounds).astype(np.int64)), pa.py_buffer(ids.astype(f"<u{width}"))])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(data)), pa.array(np.full(len(data), width, np.int32)),
+                                                  data.cast(pa.binary())], names=schema.names)
 
     return documents.mapInArrow(tokens, schema)
 
@@ -65,9 +68,9 @@ def _coded_blocks(ordered: DataFrame, frequency) -> DataFrame:
                 pa.array([[len(ids) for ids in tokens]], pa.list_(pa.int64())), pa.array([data], pa.binary())], names=schema.names)
 
         for batch in batches:
-            for name, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for name, width, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 names.append(name)
-                tokens.append(np.frombuffer(data.as_buffer(), "<u4").copy())  # so that the batch can go
+                tokens.append(np.frombuffer(data.as_buffer(), f"<u{width}").astype(np.uint32))
                 size += len(tokens[-1])
                 if size >= BLOCK_TOKENS:
                     yield full(batch.column(0).type)
@@ -81,10 +84,11 @@ def _coded_blocks(ordered: DataFrame, frequency) -> DataFrame:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for data in batch.column(0):
-            more = np.bincount(np.frombuffer(data.as_buffer(), "<u4"), minlength=len(counts))
-            more[:len(counts)] += counts
-            counts = more
+        for width, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            tokens = np.frombuffer(data.as_buffer(), f"<u{width}")
+            if len(counts) <= tokens.max(initial=0):
+                counts = np.append(counts, np.zeros(int(tokens.max()) + 1 - len(counts), np.int64))
+            np.add.at(counts, tokens, 1)
     tokens = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(counts[tokens])], names=["token", "n"])
 
@@ -98,7 +102,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer_path: str, end_id:
     archive without blocks.
     """
     plain = staged(_tokenized(documents.select(id_column, text_column), tokenizer_path, end_id), "archive-tokens")
-    counted = (plain.select("data").mapInArrow(_count_tokens, "token long, n long")
+    counted = (plain.select("width", "data").mapInArrow(_count_tokens, "token long, n long")
                .groupBy("token").agg(F.sum("n").alias("n")).collect())  # at most the vocabulary
     counts = np.zeros(max([0, *(row["token"] + 1 for row in counted)]), np.int64)
     for token, n in counted:
