@@ -31,11 +31,13 @@ from txnlake.llm.words import Words, split
 FREQUENT, SHARED, COUNTED = 3 << 12, 1 << 12, 1 << 18
 CLASSES, HIDDEN = 128, 16
 #: A copy of the network learns from about so many words, if there are as many.
-COPY_WORDS = 1 << 21
+COPY_WORDS = 3 << 20
 _SIDES = (-2, -1, 1, 2)
 _REACH = 2
-#: Words of the first update of a copy and of its later ones; between them updates grow by a thirtieth each.
-_FIRST_BATCH, _BATCH = 1 << 8, 1 << 14
+#: Words of the first update of a copy and of its later ones; between them updates grow by a twentieth each.
+_FIRST_BATCH, _LAST_BATCH = 1 << 8, 1 << 14
+#: Words scored at once.
+_BATCH = 1 << 15
 _COLUMNS = [f"w{i}" for i in range(HIDDEN)]
 
 
@@ -197,7 +199,7 @@ def _trained(shared, rate: float):
                 rest = np.append(rest, _with_edges(words, network.places(words.hashes)[0], edge)[_REACH:])
                 while len(rest) >= int(size) + 2 * _REACH:
                     run.logs(rest[:int(size) + 2 * _REACH])
-                    rest, size = rest[int(size):], min(size * 31 / 30, _BATCH)
+                    rest, size = rest[int(size):], min(size * 21 / 20, _LAST_BATCH)
         run.logs(np.append(rest, np.full(_REACH, edge)))
         rows = np.flatnonzero(run.seen)
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(run.seen[rows]), *map(pa.array, run.weights[rows].T.copy())],
