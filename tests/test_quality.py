@@ -166,3 +166,24 @@ def test_late_event_backlog(spark, data_root, folder):
             dates.update(day for _, day in found)
     got = {r.arrival_date: (r.ids, r.dates) for r in P.late_event_backlog(spark, path).collect()}
     assert got == {day: (len(ids), len(dates)) for day, (ids, dates) in want.items()}
+
+
+def test_approximate_ids_count_the_empty_one(spark):
+    from txnlake.operators.sketches import approx_distinct
+
+    ids = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("",)], "id string")
+    assert ids.agg(approx_distinct("id")).first()[0] == 3
+
+
+def test_refresh_stops_at_a_mistyped_column(spark, sf0001, scratch_dir):
+    import os
+
+    from txnlake.operators.quality import SchemaMismatch
+    from txnlake.plans.batch import run_batch_star
+    from txnlake.plans.layout import LakePaths
+
+    export = spark.read.parquet(f"{sf0001}/txn_history.parquet")
+    for wrong in (export.drop("job"), export.withColumn("cc_num", F.col("cc_num").cast("string"))):
+        with pytest.raises(SchemaMismatch):
+            run_batch_star(spark, wrong, LakePaths(f"{scratch_dir}/lake"))
+    assert not os.path.exists(f"{scratch_dir}/lake")

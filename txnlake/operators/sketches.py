@@ -19,8 +19,12 @@ HLL_LG_K_FINE = 14
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K_DEFAULT) -> Column:
-    """HyperLogLog estimate of the distinct non-NULL values of ``col``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    """HyperLogLog estimate of the distinct non-NULL values of ``col``.
+
+    Values are hashed first, because the sketch skips empty strings.
+    """
+    value = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))
 
 
 def approx_distinct_cards_per_merchant(fact: DataFrame) -> DataFrame:
