@@ -82,6 +82,11 @@ class LakePaths:
         """Rows of the event feed whose mistyped numbers were recovered."""
         return self._p("processed", "repaired_streaming", "transactions")
 
+    @property
+    def rescued_fields(self) -> str:
+        """Fields of event bodies that streaming bronze has no column for."""
+        return self._p("processed", "rescued_streaming", "fields")
+
     @property
     def landing(self) -> str:
         return self._p("raw", "envelopes")
@@ -118,6 +123,16 @@ class LakePaths:
         """Rows merged into the fact after its batch load, one partition per merge run."""
         return self.gold("fact_transaction_merged")
 
+    @property
+    def delivered(self) -> str:
+        """The last version of each transaction in a history delivery, one partition per delivery."""
+        return self._batch("processed", "silver_deliveries", "transactions")
+
+    @property
+    def fact_versions(self) -> str:
+        """Fact rows of every history delivery; the newest version of a transaction counts."""
+        return self.gold("fact_transaction_versions")
+
     def audit(self, name: str) -> str:
         return self._batch("curated", "audit", name)
 

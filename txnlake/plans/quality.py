@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.operators import event_reports as E
 from txnlake.operators import quality as Q
-from txnlake.operators.clean import silver_from_bronze, stream_silver_rows
+from txnlake.operators.clean import drop_index_columns, enrich_batch, silver_from_bronze, stream_silver_rows
+from txnlake.operators.drift import feature_counts, feature_drift
+from txnlake.operators.merchants import count_spellings, keyed_spellings, unified_merchants
+from txnlake.plans.layout import new_lake
 from txnlake.session import prepare_session
 from txnlake.sources.events import parse_envelopes
-from txnlake.sources.tables import read_source
+from txnlake.sources.tables import overwrite_table, read_source, read_table
 
 
 def _read(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -186,3 +189,26 @@ def late_event_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids per arrival day that a refresh of already loaded dates would have to pick up."""
     env, calendar = _read(spark, source_dir, "txn_events", "gold_calendar_live")
     return E.late_backlog(env, calendar)
+
+
+def stream_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far streamed transactions have moved from the history that the fraud classifier learned from."""
+    history, env = _read(spark, source_dir, "txn_history", "txn_events")
+    counts = new_lake(spark, "stream_feature_drift").output("feature_counts")
+    overwrite_table(feature_counts(enrich_batch(drop_index_columns(history)), enrich_batch(parse_envelopes(env))), counts)
+    return feature_drift(read_table(spark, counts))
+
+
+def merchant_name_unification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a merchant's name in history and events with the one key that all of them share.
+
+    Writes a merchant dimension with one row per merchant, and the spellings as a table in which merges look keys up.
+    """
+    history, env, merchants = _read(spark, source_dir, "txn_history", "txn_events", "gold_merchant")
+    lake = new_lake(spark, "merchant_name_unification")
+    names = history.select("merchant", "category").union(parse_envelopes(env).select("merchant", "category"))
+    overwrite_table(count_spellings(names), lake.output("merchant_spelling_counts"))
+    spellings = read_table(spark, lake.output("merchant_spelling_counts"))
+    overwrite_table(unified_merchants(spellings, merchants), lake.dim_merchant)
+    overwrite_table(keyed_spellings(spellings, read_table(spark, lake.dim_merchant)), lake.gold("merchant_spellings"))
+    return read_table(spark, lake.gold("merchant_spellings"))

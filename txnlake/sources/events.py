@@ -9,7 +9,7 @@ broker's ``enqueuedTime``. Parsing is permissive, as a broker feed needs:
 * a bare ``NaN`` gives NaN in a double field and NULL in a text field;
 * a body that is not one JSON object gives a row of NULLs.
 
-All of it is ``from_json`` on the JVM; nothing leaves the executors.
+All of it is ``from_json`` on the JVM.
 """
 
 from __future__ import annotations
@@ -58,16 +58,16 @@ def parse_event_json(text, schema: T.StructType = TRANSACTION_SCHEMA) -> Column:
     A body that is not exactly one JSON object gives a struct of NULLs.
     """
     nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.coalesce(_only_object(F.col(text) if isinstance(text, str) else text,
+    return F.coalesce(only_object(F.col(text) if isinstance(text, str) else text,
                                    T.ArrayType(schema)), nothing)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` needs it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _only_object(text: Column, objects) -> Column:
+def only_object(text: Column, objects) -> Column:
     """The single object that ``text`` holds, or NULL.
 
     The parser stops at the end of the first object. Inside an array it reads on, so text or
@@ -75,7 +75,7 @@ def _only_object(text: Column, objects) -> Column:
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), objects,
                          {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return _once(parsed, lambda found: F.when(F.size(found) == 1, found[0]))
+    return once(parsed, lambda found: F.when(F.size(found) == 1, found[0]))
 
 
 def _field(struct: str, name: str, dtype: T.DataType) -> Column:
@@ -124,7 +124,7 @@ def quarantine_reason(body="body") -> Column:
                  .when(kind("trans_num") != "STRING", F.lit("no_id"))
                  .when(reduce(or_, bad), F.lit("bad_type")))
 
-    return _once(_only_object(body_text(body), f"array<struct<{checked}>>"), reason)
+    return once(only_object(body_text(body), f"array<struct<{checked}>>"), reason)
 
 
 def repaired_events(envelopes: DataFrame, keep: list[str]) -> DataFrame:
@@ -138,7 +138,7 @@ def repaired_events(envelopes: DataFrame, keep: list[str]) -> DataFrame:
 
     def fields(data: Column) -> Column:
         # Numbers with an exponent are doubles by now; their digits are read once more, exactly.
-        exact = _only_object(body_text("body"), T.ArrayType(digits))
+        exact = only_object(body_text("body"), T.ArrayType(digits))
         columns, repaired = [], []
         for name, dtype in TRANSACTION_FIELDS:
             value = data[name]
@@ -153,7 +153,7 @@ def repaired_events(envelopes: DataFrame, keep: list[str]) -> DataFrame:
             columns.append(value.alias(name))
         return F.struct(*columns, reduce(or_, repaired).alias("repaired"))
 
-    parsed = _only_object(body_text("body"), T.ArrayType(loose))
+    parsed = only_object(body_text("body"), T.ArrayType(loose))
     rows = F.filter(F.transform(F.array(parsed), fields), lambda row: row.repaired)
     return envelopes.select(*keep, F.inline(rows)).drop("repaired")
 
