@@ -25,6 +25,9 @@ from txnlake.llm.staging import staged
 from txnlake.llm.words import Words, hash_words, mix, split
 
 _BUCKETS = 1 << 20
+#: Buckets whose counts travel together in one row.
+_RANGE = 1 << 14
+_COUNTS = "view int, range int, buckets array<long>, bad array<long>, good array<long>"
 _BEGINNING = 5
 _WORDLIKE = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _ASCII = np.arange(256)
@@ -174,16 +177,35 @@ def _sure_documents(shared, sure: float):
                         np.add.at(counts[view, good], found, 1)
         for view in range(2):
             found = np.flatnonzero(counts[view].sum(axis=0))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), view, np.int32)), pa.array(found.astype(np.int32)),
-                                              *map(pa.array, counts[view][:, found])], names=["view", "bucket", "bad", "good"])
+            yield from _by_range(view, found, *counts[view][:, found]).to_batches()
     return counted
 
 
+def _by_range(view: int, buckets: np.ndarray, bad: np.ndarray, good: np.ndarray) -> pa.Table:
+    """Counts of ascending buckets, a row for each range of buckets that has any."""
+    ranges, first = np.unique(buckets // _RANGE, return_index=True)
+    bounds = pa.array(np.append(first, len(buckets)).astype(np.int32))
+    return pa.table([pa.array(np.full(len(ranges), view, np.int32)), pa.array(ranges.astype(np.int32)),
+                     *(pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int64))) for x in (buckets, bad, good))],
+                    names=["view", "range", "buckets", "bad", "good"])
+
+
+def _summed(tasks: pa.Table) -> pa.Table:
+    """One range's counts of all tasks, added up."""
+    buckets, bad, good = (tasks[name].combine_chunks().flatten().to_numpy() for name in ("buckets", "bad", "good"))
+    found, own = np.unique(buckets, return_inverse=True)
+    sums = np.zeros((2, len(found)), np.int64)
+    np.add.at(sums[0], own, bad)
+    np.add.at(sums[1], own, good)
+    return _by_range(tasks["view"][0].as_py(), found, *sums)
+
+
 def _hints(counts: pa.Table, view: int) -> np.ndarray:
     """How much more often each bucket occurs in good than in bad documents, as a logarithm; 0 for rare buckets."""
     own = counts.filter(pa.array(counts["view"].to_numpy() == view))
     bad, good = np.zeros(_BUCKETS + 1), np.zeros(_BUCKETS + 1)
-    bad[own["bucket"].to_numpy()], good[own["bucket"].to_numpy()] = own["bad"].to_numpy(), own["good"].to_numpy()
+    buckets, *sums = (own[name].combine_chunks().flatten().to_numpy() for name in ("buckets", "bad", "good"))
+    bad[buckets], good[buckets] = sums
     if not bad[-1] or not good[-1]:
         return np.zeros(_BUCKETS)
     odds = np.log((good[:-1] + 1) / (good[-1] + 2)) - np.log((bad[:-1] + 1) / (bad[-1] + 2))
@@ -231,8 +253,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_labelled: i
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(model)
         counts = (documents.select("text", "source", "lang")
-                  .mapInArrow(_sure_documents(shared, sure), "view int, bucket int, bad long, good long")
-                  .groupBy("view", "bucket").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())  # at most all buckets
+                  .mapInArrow(_sure_documents(shared, sure), _COUNTS)
+                  .groupBy("view", "range").applyInArrow(_summed, _COUNTS).toArrow())  # at most all buckets
         model = fitted(spark.sparkContext.broadcast([_hints(counts, view) for view in range(2)]))
     return model
 
