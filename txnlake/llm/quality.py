@@ -28,6 +28,7 @@ _BUCKETS = 1 << 20
 #: Buckets whose counts travel together in one row.
 _RANGE = 1 << 14
 _COUNTS = "view int, range int, buckets array<long>, bad array<long>, good array<long>"
+_MODEL = "buckets array<int>, weights array<double>, mixing array<double>"
 _BEGINNING = 5
 _WORDLIKE = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _ASCII = np.arange(256)
@@ -146,6 +147,20 @@ class QualityModel:
     mixing: np.ndarray
 
 
+def _packed(model: QualityModel) -> pa.Table:
+    """The model as one row. Most buckets weigh nothing; only the others are listed, the layout's after the content's."""
+    weights = np.concatenate([model.content, model.layout])
+    telling = np.flatnonzero(weights)
+    return pa.table([[telling.astype(np.int32)], [weights[telling]], [model.mixing]], names=["buckets", "weights", "mixing"])
+
+
+def _unpacked(row: pa.Table) -> QualityModel:
+    buckets, telling, mixing = (column.combine_chunks().flatten().to_numpy() for column in row.columns)
+    weights = np.zeros(2 * (_BUCKETS + 1))
+    weights[buckets] = telling
+    return QualityModel(*weights.reshape(2, -1), mixing)
+
+
 def _view_scores(model: QualityModel, words: Words, source: list, lang: list) -> tuple:
     """Both views' scores of a slice's documents, and the distinct buckets (document times ``_BUCKETS`` plus bucket) of the first."""
     rows, buckets = _content(words)
@@ -227,7 +242,6 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_labelled: i
     known = staged(documents.select("doc_id", "text", "source", "lang").join(F.broadcast(sample), "doc_id")  # bounded by max_labelled
                    .select("text", "source", "lang", "label", spread.alias("place"))
                    .mapInArrow(_features, "label int, place long, content array<long>, layout array<long>"), "labelled-documents")
-    weights = "content array<double>, layout array<double>, mixing array<double>"
 
     def fitted(hints) -> QualityModel | None:
         def train(table: pa.Table) -> pa.Table:
@@ -242,10 +256,10 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_labelled: i
             # The views' scores are calibrated together on documents that neither has learned from.
             x = np.stack([*(np.clip(view.scores(w)[held], -30, 30) for view, w in zip(views, learned)), np.ones(held.sum())], axis=1)
             mixing = _newton(x, good[held].astype(float), [0.5, 0.5, 0.0])
-            return pa.table([[w] for w in (*learned, mixing)], names=["content", "layout", "mixing"])
+            return _packed(QualityModel(*learned, mixing))
 
-        row = known.groupBy(F.lit("sample")).applyInArrow(train, weights).first()
-        return row and QualityModel(*(np.array(w) for w in row))
+        row = known.groupBy(F.lit("sample")).applyInArrow(train, _MODEL).toArrow()
+        return _unpacked(row) if row.num_rows else None
 
     model = fitted(spark.sparkContext.broadcast([np.zeros(_BUCKETS)] * 2))
     if model is None:
