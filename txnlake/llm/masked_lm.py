@@ -38,6 +38,8 @@ _REACH = 2
 _FIRST_BATCH, _LAST_BATCH = 1 << 8, 1 << 14
 #: Words scored at once.
 _BATCH = 1 << 15
+#: Words whose chances for all classes are held at once, so that they stay in the CPU's cache.
+_ROWS = 1 << 10
 _COLUMNS = [f"w{i}" for i in range(HIDDEN)]
 
 
@@ -65,7 +67,8 @@ class Network:
         """Each word's place and share; the share is NaN for words whose counts are elsewhere."""
         place, share = self.shared[(hashes & np.uint64(len(self.shared) - 1)).astype(np.int64)], np.full(len(hashes), np.nan)
         if len(self.counted):
-            at = np.minimum(np.searchsorted(self.counted, hashes), len(self.counted) - 1)
+            order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)  # neighbours are then found in the same part of the cache
+            at[order] = np.minimum(np.searchsorted(self.counted, hashes[order]), len(self.counted) - 1)
             known = self.counted[at] == hashes
             place[known], share[known] = self.place[at[known]], self.share[at[known]]
         return place, share
@@ -113,7 +116,9 @@ class _Run:
         self.sides = view("sides").reshape(HIDDEN, -1)  # a matrix for each side, next to each other
         self.class_bias = view("class_bias").reshape(-1)
         self.class_of = np.repeat(np.arange(CLASSES), np.diff(network.bounds))
-        if rate is not None:
+        if rate is None:
+            self.sent = self.inputs @ self.sides
+        else:
             self.squares, self.seen = np.full(self.weights.shape, 0.01, np.float32), np.zeros(len(self.weights), np.int64)
 
     def _learn(self, name: str, slope: np.ndarray, rows=slice(None)) -> None:
@@ -125,68 +130,105 @@ class _Run:
         self.weights[part][rows] -= self.rate * slope / np.sqrt(total)
         self.seen[part][rows] += 1
 
+    @np.errstate(over="ignore", invalid="ignore")
     def logs(self, stream: np.ndarray) -> np.ndarray:
         """Log-probability of each place that is no edge; ``stream`` starts and ends with places that are only seen."""
-        size, edge = len(stream) - 2 * _REACH, len(self.network.within)
-        spans = [slice(_REACH + side, _REACH + side + size) for side in _SIDES]
-        columns = [slice(i * HIDDEN, (i + 1) * HIDDEN) for i in range(len(_SIDES))]
-        values = self.inputs[stream]
-        sent = values @ self.sides
-        own = stream[_REACH:_REACH + size]
-        real = own != edge
-        hidden = np.maximum(sum(sent[span, column] for span, column in zip(spans, columns)) + self.bias, 0)[real]
-        place = own[real]
-        kind, each = self.class_of[place], np.arange(len(place))
-        chances, logs = _softmax(hidden, self.classes, self.class_bias + self.network.classes, kind, self.rate is not None)
-        if self.rate is not None:
-            chances[each, kind] -= 1
-            back = chances @ self.classes
-            self._learn("classes", chances.T @ hidden)
-            self._learn("class_bias", chances.sum(axis=0))
-        order = np.argsort(kind, kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.network.bounds) > 1)):
-            rows, members = order[ends[c]:ends[c + 1]], slice(self.network.bounds[c], self.network.bounds[c + 1])
-            seen, outputs, chosen = hidden[rows], self.outputs[members], place[rows] - members.start
-            chances, gain = _softmax(seen, outputs, self.network.within[members], chosen, self.rate is not None)
-            logs[rows] += gain
-            if self.rate is not None:
-                chances[np.arange(len(rows)), chosen] -= 1
-                back[rows] += chances @ outputs
-                self._learn("outputs", chances.T @ seen, members)
-        if self.rate is not None and len(place):
-            passed = np.zeros((size, HIDDEN), np.float32)
-            passed[real] = back * (hidden > 0)
-            slopes = np.zeros_like(sent)
-            for span, column in zip(spans, columns):
-                slopes[span, column] = passed
-            order = np.argsort(stream, kind="stable")
-            first = np.flatnonzero(np.diff(stream[order], prepend=-1))
-            found = stream[order[first]]
-            by_input = np.add.reduceat((slopes @ self.sides.T)[order], first)
-            self._learn("sides", values.T @ slopes)
+        network, learns = self.network, self.rate is not None
+        edge, sizes = len(network.within), np.diff(network.bounds)
+        own = stream[_REACH:-_REACH]
+        real = np.flatnonzero(own != edge)
+        order = _order(own[real], edge)  # words of a place, and so of a class, are then next to each other
+        at = real[order] + _REACH
+        place = stream[at]
+        kind, place_ends = self.class_of[place], _ends(place, edge)
+        ends = place_ends[network.bounds]
+        if not learns:
+            sent, row = self.sent, stream
+        else:
+            input_ends = _ends(stream, edge + 1)
+            taken = np.diff(input_ends) > 0
+            found = np.flatnonzero(taken)
+            sent, row = self.inputs[found] @ self.sides, (np.cumsum(taken) - 1)[stream]
+        sent = sent.reshape(-1, HIDDEN)  # a row for each input and side
+        hidden = self.bias + sum(sent.take(row[at + side] * len(_SIDES) + i, axis=0) for i, side in enumerate(_SIDES))
+        np.maximum(hidden, 0, out=hidden)
+
+        chosen = self.classes.take(kind, axis=0) + self.outputs.take(place, axis=0)
+        class_bias = self.class_bias + network.classes
+        logs = np.einsum("ij,ij->i", hidden, chosen) + class_bias[kind] + network.within[place]
+        if learns:
+            back, of_classes, of_outputs = -chosen, -_sums(hidden, ends), -_sums(hidden, place_ends)
+        of_bias = -np.diff(ends).astype(np.float32) if learns else None
+        for start in range(0, len(at), _ROWS):
+            rows = slice(start, start + _ROWS)
+            total, slopes = _log_total(hidden[rows], self.classes, class_bias, learns, of_bias)
+            logs[rows] -= total
+            if learns:
+                back[rows] += slopes[0]
+                of_classes += slopes[1]
+        for c in np.flatnonzero((np.diff(ends) > 0) & (sizes > 1)):
+            rows, members = slice(ends[c], ends[c + 1]), slice(network.bounds[c], network.bounds[c + 1])
+            total, slopes = _log_total(hidden[rows], self.outputs[members], network.within[members], learns)
+            logs[rows] -= total
+            if learns:
+                back[rows] += slopes[0]
+                self._learn("outputs", of_outputs[members] + slopes[1], members)
+        if learns and len(at):
+            self._learn("classes", of_classes)
+            self._learn("class_bias", of_bias)
+            passed = np.zeros((len(stream) + 2 * _REACH, HIDDEN), np.float32)
+            passed[at + _REACH] = back * (hidden > 0)
+            slopes = np.hstack([passed[_REACH - side:_REACH - side + len(stream)] for side in _SIDES])
+            by_input = _sums((slopes @ self.sides.T).take(_order(stream, edge), axis=0), input_ends)
+            self._learn("sides", self.inputs.take(stream, axis=0).T @ slopes)
             self._learn("bias", passed.sum(axis=0))
-            self._learn("inputs", by_input, found)
-        return logs
-
-
-def _softmax(seen: np.ndarray, outputs: np.ndarray, bias: np.ndarray, chosen: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each output if ``every`` one is wanted, and the logarithm of the chosen one, by row."""
-    scores, rows = seen @ outputs.T, np.arange(len(seen))
-    scores += bias
-    log = scores[rows, chosen]
-    with np.errstate(over="ignore"):
-        np.exp(scores, out=scores)
-        total = scores @ np.ones(len(outputs), np.float32)
-    if not (np.isfinite(total).all() and (total > 1e-30).all()):  # too large or small for single precision
+            self._learn("inputs", by_input[found], found)
+        result = np.empty_like(logs)
+        result[order] = logs
+        return result
+
+
+def _order(places: np.ndarray, most: int) -> np.ndarray:
+    """The order that sorts places; small integers are sorted in linear time."""
+    return np.argsort(places.astype(np.min_scalar_type(most)), kind="stable")
+
+
+def _ends(places: np.ndarray, number: int) -> np.ndarray:
+    """Where each place begins among the sorted ones, and the end."""
+    return np.append(0, np.cumsum(np.bincount(places, minlength=number)))
+
+
+def _sums(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of the rows between each end and the next."""
+    sums, found = np.zeros((len(ends) - 1, rows.shape[1]), rows.dtype), np.flatnonzero(np.diff(ends))
+    if len(found):
+        sums[found] = np.add.reduceat(rows, ends[found])
+    return sums
+
+
+def _log_total(seen: np.ndarray, outputs: np.ndarray, bias: np.ndarray, learns: bool,
+               of_bias: np.ndarray | None = None) -> tuple[np.ndarray, tuple | None]:
+    """By row, the logarithm of the sum of all outputs' odds; if it ``learns``, also its slopes by row and by output.
+
+    The slopes of the bias are added to ``of_bias``, if given.
+    """
+    scores, odds = seen @ outputs.T, np.exp(bias)
+    np.exp(scores, out=scores)
+    total = scores @ odds
+    if total.min() > 1e-30 and total.max() < 1e30:
+        log = np.log(total)
+    else:  # too large or small for single precision
         scores = seen @ outputs.T + bias
         highest = scores.max(axis=1)
-        log = scores[rows, chosen] - highest
         np.exp(scores - highest[:, None], out=scores)
-        total = scores.sum(axis=1)
-    if every:
-        scores /= total[:, None]
-    return scores, log - np.log(total)
+        odds, total = np.ones_like(bias), scores.sum(axis=1)
+        log = highest + np.log(total)
+    if not learns:
+        return log, None
+    part = 1 / total
+    if of_bias is not None:
+        of_bias += part @ scores * odds
+    return log, (scores @ (outputs * odds[:, None]) * part[:, None], scores.T @ (seen * part[:, None]) * odds[:, None])
 
 
 def _trained(shared, rate: float):
